@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wonlens.operators import aggregates, audit, charts, checks, cleaning, models, profile, reports, stats, trends
-from wonlens.operators.quantiles import approx_quantiles, exact_quantiles
+from wonlens.operators import aggregates, audit, charts, checks, cleaning, models, profile, quantiles, reports, stats, trends
 from wonlens.plans import analysis_run, outlier_report, writers
 from wonlens.plans.sql_route import group_sales_sql as sql_route
 from wonlens.schema import CATEGORICAL_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS
@@ -101,14 +100,14 @@ def describe_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe(filled, ["amount"], group_by=["region"]).drop("column_name")
 
 
-def exact_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return exact_quantiles(sale_records(spark, folder), MEASURE_COLUMNS, QUANTILE_PROBABILITIES).select(
+def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quantiles.exact_quantiles(sale_records(spark, folder), MEASURE_COLUMNS, QUANTILE_PROBABILITIES).select(
         "column_name", "p", "n", "value"
     )
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    q = approx_quantiles(_cleaned(spark, folder), ["amount"], [0.25, 0.5, 0.75], ["region"], accuracy=int(10 / APPROX_RANK_ERROR))
+    q = quantiles.approx_quantiles(_cleaned(spark, folder), ["amount"], [0.25, 0.5, 0.75], ["region"], accuracy=int(10 / APPROX_RANK_ERROR))
     return q.select(
         "region",
         "n",
