@@ -154,6 +154,22 @@ def folder_size(spark, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def prediction_mismatches(a: PipelineModel, b: PipelineModel, rows: DataFrame) -> tuple[int, int]:
+    """(rows scored, rows whose two predictions differ exactly), scoring each row once with each model."""
+    first = a.transform(rows).select(*rows.columns, F.col("prediction").alias("_p1"))
+    second = b.transform(first).select("_p1", F.col("prediction").alias("_p2"))
+    same = F.col("_p1").eqNullSafe(F.col("_p2"))
+    m = second.agg(F.count(F.lit(1)).alias("checked"), F.count_if(~same).alias("mismatches")).first()
+    return m["checked"], m["mismatches"]
+
+
+def assert_same_predictions(a: PipelineModel, b: PipelineModel, rows: DataFrame) -> tuple[int, int]:
+    checked, mismatches = prediction_mismatches(a, b, rows)
+    if mismatches:
+        raise AssertionError(f"reloaded model differs on {mismatches} of {checked} rows")
+    return checked, mismatches
+
+
 def save_and_reload(model: PipelineModel, path: str, rows: DataFrame) -> DataFrame:
     """Save the model as one unit, reload it and score ``rows`` with both.
 
@@ -162,15 +178,10 @@ def save_and_reload(model: PipelineModel, path: str, rows: DataFrame) -> DataFra
     spark = rows.sparkSession
     model.save(path)
     reloaded = PipelineModel.load(path)
-    first = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_p1"))
-    second = reloaded.transform(first).select("_p1", F.col("prediction").alias("_p2"))
-    same = F.col("_p1").eqNullSafe(F.col("_p2"))
-    m = second.agg(F.count(F.lit(1)).alias("checked"), F.count_if(~same).alias("mismatches")).first()
-    if m["mismatches"]:
-        raise AssertionError(f"reloaded model differs on {m['mismatches']} of {m['checked']} rows")
+    checked, mismatches = assert_same_predictions(model, reloaded, rows)
     size = folder_size(spark, path)
     return spark.createDataFrame(
-        [(size, m["checked"], m["mismatches"], m["mismatches"] == 0)],
+        [(size, checked, mismatches, mismatches == 0)],
         "size_bytes bigint, checked_rows bigint, mismatches bigint, reload_ok boolean",
     )
 

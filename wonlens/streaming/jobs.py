@@ -48,7 +48,8 @@ def ingest_csv_stream(files: DataFrame, dest: str, checkpoint: str, available_no
 
 def ingested_rows(spark: SparkSession, dest: str) -> DataFrame:
     """The rows ingested so far, without the batch folder column."""
-    return spark.read.schema(LOADED_SCHEMA).parquet(f"{dest}/sale_rows")
+    names = [c.split(" ")[0] for c in LOADED_SCHEMA.split(", ")]
+    return spark.read.parquet(f"{dest}/sale_rows").select(*names)
 
 
 def _complete_result(stream: DataFrame, dest: str, checkpoint: str, available_now: bool) -> StreamingQuery:
