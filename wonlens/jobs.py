@@ -133,8 +133,11 @@ def group_sales_sql(spark: SparkSession, folder: str, lower: float | None = None
     return sql_route(spark, sales, lower, upper)
 
 
-def group_sales_csv(spark: SparkSession, folder: str, lower: float | None = None, upper: float | None = None) -> DataFrame:
-    rows = csv_files.sale_csv_rows(sale_csv_files(spark, folder))
+def group_sales_csv(
+    spark: SparkSession, folder: str, lower: float | None = None, upper: float | None = None, dest: str | None = None
+) -> DataFrame:
+    """Totals from the landed files; the files are parsed once into a written table of rows."""
+    rows = writers.load_landed_files(spark, sale_csv_files(spark, folder), dest)
     if lower is None or upper is None:
         b = cleaning.iqr_bounds(rows)
         lower = b.lower if lower is None else lower

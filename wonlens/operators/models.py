@@ -20,6 +20,7 @@ from pyspark.storagelevel import StorageLevel
 
 from wonlens.operators.quantiles import exact_quantiles
 from wonlens.schema import SALE_COLUMN_NAMES
+from wonlens.session import spread
 
 NUMERIC_FEATURES = ["quantity", "unit_price", "customer_age"]
 CATEGORICAL_FEATURES = ["region", "category", "payment_method", "customer_gender"]
@@ -111,7 +112,7 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
     """Fit one shared preparation on the train rows, then each estimator on top of it."""
     train = split.where(F.col("split") == "train").select(*SALE_COLUMN_NAMES)
     test = split.where(F.col("split") == "test").select(*SALE_COLUMN_NAMES)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = split.groupBy("split").count().collect()
         sizes = {r["split"]: r["count"] for r in counts}

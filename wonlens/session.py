@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "wonlens", **conf: str) -> SparkSession:
@@ -51,3 +51,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no other run uses (not created here)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give CPU-heavy work at least one partition per core.
+
+    A table stored as a few large splits is read by a few tasks; this hashes
+    it (by ``keys`` if given) over the session's default parallelism. Inputs
+    already split that finely are returned unchanged, so no shuffle is added
+    on a large cluster-sized table.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
