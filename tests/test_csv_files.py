@@ -146,3 +146,24 @@ def test_landed_tables_match_the_reference(spark, data_root, folder):
     assert got_rows.keys() == want_rows.keys()
     for k, want in want_rows.items():
         assert got_rows[k] == want, k
+
+
+def test_loading_from_a_path(spark, tmp_path):
+    for name in ["ok.csv", "reordered.csv", "quoted.csv"]:
+        (tmp_path / "good" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "good" / name).write_bytes(CASES[name])
+    rows = csv_files.load_sales_csv(spark, str(tmp_path / "good"))
+    assert rows.count() == 4
+    with pytest.raises(OSError):
+        csv_files.load_sales_csv(spark, str(tmp_path / "missing.csv"))
+    for name, verdict in [("text_amount.csv", "non_numeric"), ("missing_amount.csv", "missing_column"),
+                          ("header_only.csv", "no_rows"), ("long_row.csv", "malformed"), ("cp949.csv", "bad_encoding")]:
+        path = tmp_path / name
+        path.write_bytes(CASES[name])
+        with pytest.raises(ValueError, match=verdict):
+            csv_files.load_sales_csv(spark, str(path))
+    empty = tmp_path / "empty.csv"
+    empty.write_bytes(b"")
+    with pytest.raises(ValueError, match="empty"):
+        csv_files.load_sales_csv(spark, str(empty))
+    assert csv_files.load_sales_csv(spark, str(tmp_path / "text_amount.csv"), strict=False).count() == 0
