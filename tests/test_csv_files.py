@@ -20,7 +20,7 @@ TYPES = {
 }
 
 
-def reference_check(content: bytes):
+def plain_python_check(content: bytes):
     """The file rules written plainly in Python: (verdict, data_lines, header, rows)."""
     lines = [l[:-1] if l.endswith(b"\r") else l for l in content.split(b"\n")]
     data = [l for l in lines[1:] if l != b""]
@@ -80,11 +80,11 @@ CASES = {
 }
 
 
-def test_made_up_files_get_the_reference_verdict(spark):
+def test_made_up_files_get_the_plain_python_verdict(spark):
     files = make_files(spark, CASES.items())
     got = {r["file_name"]: (r["verdict"], r["data_lines"]) for r in csv_files.csv_file_check(files).collect()}
     for name, content in CASES.items():
-        verdict, lines, _, _ = reference_check(content)
+        verdict, lines, _, _ = plain_python_check(content)
         assert got[name] == (verdict, lines), name
     assert got["empty.csv"][0] == "empty_file" and got["cp949.csv"][0] == "bad_encoding"
     assert got["long_row.csv"][0] == "malformed" and got["short_row.csv"][0] == "malformed"
@@ -131,14 +131,14 @@ def _typed(name, value):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_landed_tables_match_the_reference(spark, data_root, folder):
+def test_landed_tables_match_plain_python_rules(spark, data_root, folder):
     files = sale_csv_files(spark, os.path.join(data_root, folder))
     checked = {r["file_name"]: (r["verdict"], r["data_lines"]) for r in csv_files.csv_file_check(files).collect()}
     got_rows = {(r["file_name"], r["line_no"]): tuple(r)[2:] for r in csv_files.sale_csv_rows(files).collect()}
     names = [n for n, _ in csv_files.SALE_COLUMNS]
     want_rows = {}
     for r in files.collect():
-        verdict, lines, header, parsed = reference_check(bytes(r["content"]))
+        verdict, lines, header, parsed = plain_python_check(bytes(r["content"]))
         assert checked[r["file_name"]] == (verdict, lines), r["file_name"]
         for i, fields in enumerate(parsed, start=1):
             values = dict(zip(header, fields))
