@@ -61,3 +61,26 @@ def test_approx_quantiles_are_within_the_rank_error(spark):
     for p, v in zip([0.25, 0.75], r["quantiles"]):
         ranks = np.nonzero(ordered == v)[0]
         assert ranks.size and min(abs(ranks - p * (n - 1))) <= 0.001 * n
+
+
+def test_wide_brackets_are_narrowed_and_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 50)
+    monkeypatch.setattr(quantiles, "NARROWING_BINS", 16)
+    rng = np.random.default_rng(5)
+    values = [float(v) for v in rng.normal(100, 30, 20000).round(2)] + [42.0] * 3000
+    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g int")
+    calls = []
+    real = quantiles._narrow
+
+    def spy(*args):
+        out = real(*args)
+        calls.append([(b[-2], b[-1]) for b in out])
+        return out
+
+    monkeypatch.setattr(quantiles, "_narrow", spy)
+    got = quantiles.exact_quantiles(df, ["x"], [0.05, 0.5, 0.95], group_by=["g"], accuracy=100).collect()
+    for r in got:
+        vals = [v for i, v in enumerate(values) if i % 2 == r["g"]]
+        assert r["value"] == pytest.approx(_numpy_quantile(vals, r["p"]), rel=1e-12)
+    assert calls and all(hi - lo < 20 for lo, hi in calls[0])
+    assert len(calls) == 1

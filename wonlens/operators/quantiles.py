@@ -7,7 +7,9 @@ task, which does not survive a group holding a third of a very large table.
 ranks only the few distinct values inside it. Both passes are partial
 aggregations, so a hot group costs no more shuffle than a cold one. A bracket
 that misses its rank (the sketch's guarantee failing) is redone over the
-whole group, so the result is always exact.
+whole group, so the result is always exact. For groups so large that even a
+bracket would hold millions of rows, histogram rounds over the bracket narrow
+it first, so the final ranking stays small in every task.
 
 Quantiles use linear interpolation at position ``h = (n - 1) p`` of the
 sorted values, counted from 0.
@@ -26,6 +28,11 @@ from pyspark.sql import types as T
 DEFAULT_ACCURACY = 10_000
 # Bracket tables up to this many rows are broadcast; larger ones are joined by key.
 BROADCAST_ROWS = 200_000
+# Most rows a bracket may hold when its values are ranked in one task; larger
+# brackets (groups of billions of rows) are first narrowed with histograms.
+MAX_BRACKET_ROWS = 2_000_000
+# Bins of one narrowing round.
+NARROWING_BINS = 4096
 
 
 def valid_double(df: DataFrame, column: str) -> Column:
@@ -118,6 +125,7 @@ def exact_quantiles(
                 + (t, p, n, j, min(j + 1, n - 1), h - j, float(row["approx"][2 * t]), float(row["approx"][2 * t + 1]))
             )
 
+    brackets = _narrow(spark, long, keys, key_fields, brackets, accuracy)
     values = _select_ranks(spark, long, keys, key_fields, brackets)
     missed = [b for b in brackets if values.get(_target_id(b, len(keys))) is None]
     if missed:
@@ -146,12 +154,7 @@ def _target_id(bracket: tuple, nkeys: int) -> tuple:
     return tuple(bracket[: nkeys + 1])
 
 
-def _select_ranks(
-    spark: SparkSession, long: DataFrame, keys: list[str], key_fields: list, brackets: list[tuple]
-) -> dict:
-    """Values at positions j and j2 of each bracket, or None when the bracket misses."""
-    if not brackets:
-        return {}
+def _bracket_table(spark: SparkSession, keys: list[str], key_fields: list, brackets: list[tuple]) -> DataFrame:
     renamed = [f"_k{i}" for i in range(len(keys))]
     schema = T.StructType(
         [T.StructField(r, f.dataType, True) for r, f in zip(renamed, key_fields)]
@@ -167,8 +170,82 @@ def _select_ranks(
         ]
     )
     table = spark.createDataFrame(brackets, schema)
-    if len(brackets) <= BROADCAST_ROWS:
-        table = F.broadcast(table)
+    return F.broadcast(table) if len(brackets) <= BROADCAST_ROWS else table
+
+
+def _narrow(
+    spark: SparkSession, long: DataFrame, keys: list[str], key_fields: list, brackets: list[tuple], accuracy: int
+) -> list[tuple]:
+    """Shrink brackets that may hold more than MAX_BRACKET_ROWS rows.
+
+    Each round counts, per bracket, the rows below it and the rows in each of
+    NARROWING_BINS equal-width bins of it (one scan, partial aggregation), then
+    keeps only the bins around the target positions. Small groups skip this.
+    """
+    nk = len(keys)
+    renamed = [f"_k{i}" for i in range(nk)]
+    out = {b[: nk + 1]: b for b in brackets}
+    # Rows a bracket may hold: the sketch's bound at first, then the rows counted in its kept bins.
+    held = {tid: b[nk + 2] * 8.0 / accuracy for tid, b in out.items()}
+    for _ in range(8):
+        wide = [b for tid, b in out.items() if held[tid] > MAX_BRACKET_ROWS and b[-1] > b[-2]]
+        if not wide:
+            break
+        table = _bracket_table(spark, keys, key_fields, wide)
+        width = (F.col("hi") - F.col("lo")) / NARROWING_BINS
+        binned = (
+            long.join(table, _null_safe_on(keys, renamed))
+            .where(F.col("x") <= F.col("hi"))
+            .select(
+                *renamed,
+                "t",
+                F.when(F.col("x") < F.col("lo"), F.lit(-1))
+                .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(NARROWING_BINS - 1)))
+                .cast("int")
+                .alias("bin"),
+            )
+            .groupBy(*renamed, "t", "bin")
+            .count()
+        )
+        counts: dict = {}
+        for row in binned.collect():
+            counts.setdefault(tuple(row[r] for r in renamed) + (row["t"],), []).append((row["bin"], row["count"]))
+        changed = False
+        for b in wide:
+            tid = b[: nk + 1]
+            j, j2, lo, hi = b[nk + 3], b[nk + 4], b[-2], b[-1]
+            w = (hi - lo) / NARROWING_BINS
+            cum, first, last = 0, None, None
+            bins = sorted(counts.get(tid, []))
+            for bin_no, c in bins:
+                start, cum = cum, cum + c
+                if bin_no >= 0 and first is None and start <= j < cum:
+                    first = bin_no
+                if bin_no >= 0 and start <= j2 < cum:
+                    last = bin_no
+            if first is None or last is None:
+                held[tid] = 0
+                continue
+            held[tid] = sum(c for bin_no, c in bins if first - 1 <= bin_no <= last + 1)
+            # One spare bin on each side absorbs rounding at the bin edges.
+            new_lo = max(lo, lo + (first - 1) * w)
+            new_hi = min(hi, lo + (last + 2) * w)
+            if (new_lo, new_hi) != (lo, hi):
+                out[tid] = b[:-2] + (new_lo, new_hi)
+                changed = True
+        if not changed:
+            break
+    return [out[b[: nk + 1]] for b in brackets]
+
+
+def _select_ranks(
+    spark: SparkSession, long: DataFrame, keys: list[str], key_fields: list, brackets: list[tuple]
+) -> dict:
+    """Values at positions j and j2 of each bracket, or None when the bracket misses."""
+    if not brackets:
+        return {}
+    renamed = [f"_k{i}" for i in range(len(keys))]
+    table = _bracket_table(spark, keys, key_fields, brackets)
     # Rows above the bracket are dropped; rows below it are counted under a null value.
     cells = (
         long.join(table, _null_safe_on(keys, renamed))
