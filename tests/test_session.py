@@ -15,4 +15,6 @@ def test_spread_only_touches_inputs_with_few_splits(spark):
 
 
 def test_shared_folder_comes_from_the_session(spark):
-    assert shared_dir(spark) == spark.sparkContext.getCheckpointDir().rstrip("/") or shared_dir(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    expected = configured.rstrip("/") if configured else spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert shared_dir(spark) == expected == shared_dir(spark)
