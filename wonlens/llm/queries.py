@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wonlens.llm import exact_copies as copies
-from wonlens.llm import mixing, packing, simhash, token_files, url_rules, web_archive
+from wonlens.llm import mixing, packing, quality, simhash, token_files, url_rules, web_archive
 from wonlens.llm.storage import stored
 from wonlens.session import new_output_dir
 from wonlens.sources.tables import read_table
@@ -69,3 +69,8 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
     """Where each piece of each document lies in the packed sequences: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer or tokenizer_file(), end_id=0, capacity=CAPACITY)
     return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"), CAPACITY)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by the heuristically taught classifier: doc_id, quality, keep."""
+    return quality.score_quality(read_table(spark, folder, "documents"))
