@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wonlens.llm import exact_copies as copies
-from wonlens.llm import mixing, packing, quality, simhash, token_files, url_rules, web_archive
+from wonlens.llm import block_labeller, mixing, nearest, packing, quality, simhash, token_files, url_rules, web_archive
 from wonlens.llm.storage import stored
 from wonlens.session import new_output_dir
 from wonlens.sources.tables import read_table
@@ -74,3 +74,13 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by the heuristically taught classifier: doc_id, quality, keep."""
     return quality.score_quality(read_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of all pages: page_id, url, text, n_chars."""
+    return block_labeller.main_text(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one: query_id, rank, vec_id, score."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
