@@ -162,7 +162,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     groups = merged.repartition(parts, "digest").mapInArrow(_merge, schema)
     # An index that had to close early leaves a digest in two rows; this sum is over at most a few rows each.
     best = F.max_by(F.struct("keep_id"), F.struct("chars", F.col("keep_id").isNotNull(), -F.col("keep_id")))
-    groups = groups.groupBy("digest").agg(best["keep_id"].alias("keep_id"), F.sum("group_size").alias("group_size"))
+    # Stored, so that Spark can split the join where one digest has very many rows.
+    groups = stored(groups.groupBy("digest").agg(best["keep_id"].alias("keep_id"), F.sum("group_size").alias("group_size")), "copy_groups")
     joined = rows.join(groups, "digest")
     return joined.select(
         "doc_id",
