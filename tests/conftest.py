@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import SparkSession
@@ -79,34 +80,37 @@ def twelve(spark):
     return spark.createDataFrame([sale_row(*r) for r in TWELVE], sale_schema())
 
 
-def three_hundred_rows():
-    """Three hundred rows over three months; the first six amounts are ten times q x p."""
-    regions = ["서울", "부산", "대구", None]
-    categories = ["전자", "의류", "식품", None]
-    payments = ["카드", "현금", "계좌이체", "포인트"]
+def spring_rows():
+    """Three hundred made-up sales of spring 2024.
+
+    Each region prefers a category but sells the others too. Every 25th sale has
+    no amount, every 40th is a bulk order far outside the usual range, and
+    prices come in round steps, so that amounts tie.
+    """
+    draw = random.Random(2024)
+    regions, categories = ["서울", "부산", "대구"], ["전자", "의류", "식품"]
     rows = []
-    for i in range(300):
-        q = i % 19 + 1
-        p = 1000 + (i * 137) % 90000
-        amount = float(q * p * (10 if i < 6 else 1))
+    for number in range(1, 301):
+        region = draw.choices([0, 1, 2, None], [50, 25, 20, 5])[0]
+        category = region if region is not None and draw.random() < 0.4 else draw.choice([0, 1, 2, None])
+        quantity, price = draw.randint(1, 12), 2500 * draw.randint(1, 20)
         rows.append(
             sale_row(
-                i + 1,
-                regions[i % 4],
-                categories[i % 4],
-                amount,
-                order_date=dt.date(2024, i % 3 + 1, i % 28 + 1),
-                product_name=f"상품_{i}",
-                quantity=q,
-                unit_price=p,
-                payment_method=payments[i % 4],
-                customer_age=20 + i % 50,
-                customer_gender=["M", "F"][i % 2],
+                number,
+                None if region is None else regions[region],
+                None if category is None else categories[category],
+                None if number % 25 == 0 else float(quantity * price * (50 if number % 40 == 0 else 1)),
+                order_date=dt.date(2024, 1, 1) + dt.timedelta(days=draw.randrange(91)),
+                quantity=quantity,
+                unit_price=price,
+                payment_method=draw.choice(["카드", "현금"]),
+                customer_age=draw.randint(18, 79),
+                customer_gender=draw.choice(["M", "F", None]),
             )
         )
     return rows
 
 
 @pytest.fixture(scope="session")
-def three_hundred(spark):
-    return spark.createDataFrame(three_hundred_rows(), sale_schema())
+def spring(spark):
+    return spark.createDataFrame(spring_rows(), sale_schema())

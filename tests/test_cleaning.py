@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import unicodedata
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,14 +64,15 @@ def test_groups_of_twelve_rows_in_rank_order(twelve):
     assert filler_total == 2100.0
 
 
-def test_three_hundred_rows_bounds_and_kept(three_hundred):
-    b = cleaning.iqr_bounds(three_hundred)
-    assert math.isclose(b.q1, 68187.25) and math.isclose(b.q3, 324569.25)
-    assert math.isclose(b.lower, -316385.75) and math.isclose(b.upper, 709142.25)
-    cleaned, _ = cleaning.clean_sales(three_hundred)
-    kept = {r["order_id"] for r in cleaned.select("order_id").collect()}
-    assert len(kept) == 298 and 284 not in kept and 285 not in kept
-    assert {1, 2, 3, 4, 5, 6} <= kept
+def test_bounds_and_kept_rows_of_the_spring_sales(spring):
+    amounts = {r["order_id"]: r["amount"] for r in spring.select("order_id", "amount").collect()}
+    q1, q3 = np.percentile([a for a in amounts.values() if a is not None], [25, 75])
+    b = cleaning.iqr_bounds(spring)
+    assert math.isclose(b.q1, q1) and math.isclose(b.q3, q3)
+    assert math.isclose(b.lower, q1 - 1.5 * (q3 - q1)) and math.isclose(b.upper, q3 + 1.5 * (q3 - q1))
+    kept = {r["order_id"] for r in cleaning.clean_sales(spring)[0].select("order_id").collect()}
+    assert kept == {i for i, a in amounts.items() if a is not None and b.lower <= a <= b.upper}
+    assert 25 not in kept and 40 not in kept and len(kept) > 250  # no amount; bulk order
 
 
 def test_bounds_are_inclusive_and_nan_is_missing(spark):
@@ -99,14 +102,14 @@ def test_tied_totals_break_by_region_then_category(spark):
     assert ranked == [("광주", "의류"), ("부산", "가구"), ("부산", "의류")]
 
 
-def test_result_does_not_depend_on_partitioning(three_hundred):
-    a = aggregates.group_sales(cleaning.clean_sales(three_hundred)[0]).collect()
-    b = aggregates.group_sales(cleaning.clean_sales(three_hundred.repartition(7, F.col("order_id")))[0]).collect()
+def test_result_does_not_depend_on_partitioning(spring):
+    a = aggregates.group_sales(cleaning.clean_sales(spring)[0]).collect()
+    b = aggregates.group_sales(cleaning.clean_sales(spring.repartition(7, F.col("order_id")))[0]).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
-def test_per_category_audit_adds_up(three_hundred):
-    audit = cleaning.removal_audit_by_group(three_hundred, "category").collect()
+def test_per_category_audit_adds_up(spring):
+    audit = cleaning.removal_audit_by_group(spring, "category").collect()
     for r in audit:
         assert r["rows_before"] == r["rows_after"] + r["missing_removed"] + r["outlier_removed"]
     assert sum(r["rows_before"] for r in audit) == 300

@@ -22,17 +22,17 @@ TYPES = {
 
 def plain_python_check(content: bytes):
     """The file rules written plainly in Python: (verdict, data_lines, header, rows)."""
-    lines = [l[:-1] if l.endswith(b"\r") else l for l in content.split(b"\n")]
-    data = [l for l in lines[1:] if l != b""]
+    lines = [l for l in (l[:-1] if l.endswith(b"\r") else l for l in content.split(b"\n")) if l]
+    data = lines[1:]
     if len(content) == 0:
         return "empty_file", 0, None, []
     try:
         text = content.decode("utf-8")
     except UnicodeDecodeError:
         return "bad_encoding", len(data), None, []
-    lines = [l[:-1] if l.endswith("\r") else l for l in text.split("\n")]
-    header = next(csv.reader([lines[0].removeprefix("﻿")]))
-    data = [l for l in lines[1:] if l != ""]
+    lines = [l for l in (l[:-1] if l.endswith("\r") else l for l in text.removeprefix("\ufeff").split("\n")) if l]
+    header = next(csv.reader([lines[0]]))
+    data = lines[1:]
     if not data:
         return "no_rows", 0, header, []
     if any(c not in header for c in REQUIRED):
@@ -167,3 +167,25 @@ def test_loading_from_a_path(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         csv_files.load_sales_csv(spark, str(empty))
     assert csv_files.load_sales_csv(spark, str(tmp_path / "text_amount.csv"), strict=False).count() == 0
+
+
+HEADER = "order_id,order_date,region,category,product_name,quantity,unit_price,payment_method,customer_age,customer_gender,amount"
+
+
+def one_sale(product: str) -> str:
+    return f"7,2024-01-02,서울,전자,{product},1,5,현금,30,F,5.0"
+
+
+@pytest.mark.parametrize("inside", ["a\u2028b", "a\u0085b", "a\rb", ' "" ', "x" * 1_000_000], ids=["line separator", "next line", "carriage return", "quote", "long"])
+def test_a_quoted_field_is_kept_whole(spark, inside):
+    content = (HEADER + "\n" + one_sale(f'"{inside}"') + "\n").encode()
+    row = csv_files.sale_csv_rows(make_files(spark, [("a.csv", content)])).first()
+    assert row["product_name"] == inside.replace('""', '"') and row["amount"] == 5.0
+
+
+@pytest.mark.parametrize("start", ["\n", "\r\n\r\n", "\ufeff\n"])
+def test_empty_lines_before_the_header_are_ignored(spark, start):
+    files = make_files(spark, [("a.csv", (start + HEADER + "\n\n" + one_sale("책") + "\n").encode())])
+    checked = csv_files.csv_file_check(files).first()
+    assert (checked["verdict"], checked["data_lines"]) == ("ok", 1)
+    assert csv_files.csv_schema_check(files).first()["columns"] == HEADER.split(",")

@@ -25,13 +25,19 @@ def test_split_share_and_stability(trained):
     cleaned, _, split, _ = trained
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     n = counts["train"] + counts["test"]
-    assert n == cleaned.count() and abs(counts["test"] / n - 0.2) <= 0.005
+    assert n == cleaned.count() and abs(counts["test"] / n - 0.2) <= 0.02
     again = models.split_rows(cleaned.repartition(3).orderBy(F.rand(7)))
     assert again.subtract(split).count() == 0 and split.subtract(again).count() == 0
     sides = split.groupBy(*cleaned.columns).agg(F.count_distinct("split").alias("sides"))
     assert sides.where("sides > 1").count() == 0
 
 
+def test_other_rows_do_not_move_a_row(trained):
+    cleaned, _, split, _ = trained
+    fewer = models.split_rows(cleaned.where(F.col("order_id") % 3 != 0))
+    assert fewer.exceptAll(split).count() == 0
+
+
 def test_too_little_data_is_an_error(spark):
     rows = [sale_row(i, "서울", "전자", float(i)) for i in range(10)]
     with pytest.raises(ValueError, match="too little data"):

@@ -83,7 +83,7 @@ def test_cleaned_sales_rewrite_replaces(spark, sf001, tmp_path):
     assert second.columns[-1] == "month"
 
 
-def test_failed_chart_does_not_stop_the_run(spark, monkeypatch, tmp_path, three_hundred):
+def test_failed_chart_does_not_stop_the_run(spark, monkeypatch, tmp_path, spring):
     tables = analysis_run.chart_tables
 
     def with_broken(cleaned, monthly):
@@ -92,7 +92,7 @@ def test_failed_chart_does_not_stop_the_run(spark, monkeypatch, tmp_path, three_
         return out
 
     monkeypatch.setattr(analysis_run, "chart_tables", with_broken)
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+    cleaned, _ = cleaning.clean_sales(spring)
     from wonlens.operators import trends
 
     status = {r["chart"]: r for r in analysis_run.write_charts(spark, cleaned, trends.monthly_sales(cleaned), str(tmp_path)).collect()}

@@ -1,20 +1,23 @@
-"""Session helpers: the shared folder and spreading few-split inputs."""
+"""The shared folder of a session."""
 
 from __future__ import annotations
 
-from wonlens.session import shared_dir, spread
+from types import SimpleNamespace
 
+import pytest
 
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert spread(many).rdd.getNumPartitions() == cores + 3
-    assert sorted(r[0] for r in spread(one, "id").collect()) == list(range(100))
+from wonlens.session import shared_dir
 
 
 def test_shared_folder_comes_from_the_session(spark):
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     expected = configured.rstrip("/") if configured else spark.sparkContext.getCheckpointDir().rstrip("/")
     assert shared_dir(spark) == expected == shared_dir(spark)
+
+
+def test_no_shared_folder_is_an_error():
+    class Nowhere:
+        sparkContext = SimpleNamespace(getConf=dict, getCheckpointDir=lambda: None)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(Nowhere)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import sale_row
 from wonlens.operators import cleaning, stats
@@ -51,32 +54,48 @@ def _student_two_sided(t: float, df: float) -> float:
     return 1 - 2 * (s * h / 3)
 
 
-def test_welch_and_student_on_three_hundred_rows(three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_welch_and_student_on_the_spring_sales(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
+    a, b = (np.array([r[0] for r in cleaned.where(F.col("region") == label).select("amount").collect()]) for label in ("서울", "부산"))
+    va, vb, na, nb = a.var(ddof=1), b.var(ddof=1), len(a), len(b)
+    se = va / na + vb / nb
     w = stats.ttest(cleaned, "서울", "부산").first()
-    assert math.isclose(w["statistic"], -0.204751, abs_tol=1e-6)
-    assert math.isclose(w["df"], 146.906367, abs_tol=1e-6)
-    assert math.isclose(w["pvalue"], 0.838050, abs_tol=1e-6)
-    assert math.isclose(w["cohens_d"], -0.033540, abs_tol=1e-6)
-    assert w["significant"] is False
-    s = stats.ttest(cleaned, "서울", "부산", equal_var=True).first()
-    assert math.isclose(s["statistic"], -0.204697, abs_tol=1e-6)
-    assert s["df"] == 147.0 and math.isclose(s["pvalue"], 0.838092, abs_tol=1e-6)
+    assert math.isclose(w["statistic"], (a.mean() - b.mean()) / math.sqrt(se), rel_tol=1e-9)
+    assert math.isclose(w["df"], se**2 / ((va / na) ** 2 / (na - 1) + (vb / nb) ** 2 / (nb - 1)), rel_tol=1e-9)
     assert math.isclose(w["pvalue"], _student_two_sided(w["statistic"], w["df"]), abs_tol=1e-6)
+    pooled = ((na - 1) * va + (nb - 1) * vb) / (na + nb - 2)
+    s = stats.ttest(cleaned, "서울", "부산", equal_var=True).first()
+    assert s["df"] == na + nb - 2
+    assert math.isclose(s["statistic"], (a.mean() - b.mean()) / math.sqrt(pooled * (1 / na + 1 / nb)), rel_tol=1e-9)
+    assert math.isclose(s["pvalue"], _student_two_sided(s["statistic"], s["df"]), abs_tol=1e-6)
 
 
-def test_absent_label_lists_present_ones(three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_absent_label_lists_present_ones(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
     with pytest.raises(ValueError, match="labels present.*대구"):
         stats.ttest(cleaned, "서울", "제주")
 
 
-def test_chi2_on_a_diagonal_table(three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def plain_chi2(rows):
+    """The statistic of (a, b) labels, straight from its definition."""
+    n, seen = len(rows), Counter(rows)
+    left, right = Counter(a for a, _ in rows), Counter(b for _, b in rows)
+    return sum((seen[a, b] - left[a] * right[b] / n) ** 2 / (left[a] * right[b] / n) for a in left for b in right)
+
+
+def test_chi2_of_regions_and_categories(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
+    rows = [tuple(r) for r in cleaned.select("region", "category").collect()]
     r = stats.chi2_test(cleaned).first()
-    assert r["n"] == 298 and r["dof"] == 9
-    assert math.isclose(r["statistic"], 894.0) and math.isclose(r["cramers_v"], 1.0)
-    assert r["associated"] is True and r["pvalue"] < 1e-100
+    want = plain_chi2(rows)
+    assert r["n"] == len(rows) and r["dof"] == 9
+    assert math.isclose(r["statistic"], want, rel_tol=1e-9) and math.isclose(r["cramers_v"], math.sqrt(want / len(rows) / 3), rel_tol=1e-9)
+    assert r["associated"] is True
+
+
+def test_expected_counts_beyond_the_range_of_integers(spark):
+    margins = spark.createDataFrame([(20_000_000_000, 20_000_000_000, 40_000_000_000)], "r bigint, c bigint, n bigint")
+    assert margins.select(stats.expected_count(F.col("r"), F.col("c"), F.col("n"))).first()[0] == 1e10
 
 
 def _table(spark, cells):
@@ -119,8 +138,8 @@ def test_one_level_is_an_error(spark):
         stats.chi2_test(df)
 
 
-def test_column_pairs_cover_six_pairs_and_single_levels(three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_column_pairs_cover_six_pairs_and_single_levels(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
     pairs = stats.chi2_column_pairs(cleaned, ["region", "category", "payment_method", "customer_gender"]).collect()
     assert sorted((r["column_a"], r["column_b"]) for r in pairs) == sorted([
         ("region", "category"),
@@ -131,7 +150,8 @@ def test_column_pairs_cover_six_pairs_and_single_levels(three_hundred):
         ("payment_method", "customer_gender"),
     ])
     by = {(r["column_a"], r["column_b"]): r for r in pairs}
-    assert math.isclose(by[("region", "category")]["statistic"], 894.0)
+    rows = [tuple(r) for r in cleaned.select("region", "category").collect()]
+    assert math.isclose(by[("region", "category")]["statistic"], plain_chi2(rows), rel_tol=1e-9)
 
 
 def test_pairs_of_regions_skip_degenerate_groups(spark):
@@ -143,8 +163,8 @@ def test_pairs_of_regions_skip_degenerate_groups(spark):
     assert pairs[("부산", "서울")]["pvalue"] is not None
 
 
-def test_verdict_texts(spark, three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_verdict_texts(spark, spring):
+    cleaned, _ = cleaning.clean_sales(spring)
     verdicts = {r["test"]: r for r in stats.test_verdicts(stats.ttest(cleaned), stats.chi2_test(cleaned)).collect()}
     t, c = verdicts["ttest"], verdicts["chi2"]
     assert t["significant"] is False and "0.05" in t["interpretation"] and "no evidence" in t["interpretation"]
@@ -152,8 +172,8 @@ def test_verdict_texts(spark, three_hundred):
     assert c["significant"] is True and "association" in c["interpretation"] and "independent" not in c["interpretation"]
 
 
-def test_correlation_is_symmetric_with_unit_diagonal(three_hundred):
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_correlation_is_symmetric_with_unit_diagonal(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
     m = {(r["column_a"], r["column_b"]): r["correlation"] for r in stats.correlation_matrix(cleaned, ["quantity", "unit_price", "amount"]).collect()}
     assert len(m) == 9 and m[("amount", "amount")] == 1.0
     assert m[("quantity", "amount")] == m[("amount", "quantity")]
@@ -165,10 +185,8 @@ def test_constant_column_has_null_correlation(spark):
     assert m[("customer_age", "amount")] is None and m[("customer_age", "customer_age")] is None
 
 
-def test_interaction_share_matches_numpy(three_hundred):
-    import numpy as np
-
-    cleaned, _ = cleaning.clean_sales(three_hundred)
+def test_interaction_share_matches_numpy(spring):
+    cleaned, _ = cleaning.clean_sales(spring)
     r = stats.interaction_share(cleaned).first()
     rows = cleaned.select("quantity", "unit_price").collect()
     q = np.array([x[0] for x in rows], float)

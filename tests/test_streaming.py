@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import three_hundred_rows
+from tests.conftest import spring_rows
 from tests.test_csv_files import CASES, HEADER, make_files
 from wonlens.operators import aggregates, cleaning
 from wonlens.schema import sale_schema
@@ -82,7 +82,7 @@ def test_monthly_stream_counts_late_rows_once(spark, landed, tmp_path):
 
 
 def test_group_stream_equals_batch_with_fixed_bounds(spark, tmp_path):
-    sales = spark.createDataFrame(three_hundred_rows(), sale_schema())
+    sales = spark.createDataFrame(spring_rows(), sale_schema())
     bounds = cleaning.iqr_bounds(sales)
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     parts = sales.withColumn("_part", F.col("order_id") % 4)

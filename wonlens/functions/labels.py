@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import sys
 import unicodedata
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,12 +55,13 @@ def display_width(text: Column) -> Column:
     return (F.length(text) + F.regexp_count(text, F.lit(wide_char_class()))).cast("int")
 
 
-def pad(text: Column, width: int, align: str = "left") -> Column:
-    """Pad with spaces to ``width`` display cells; never truncates."""
-    fill = F.repeat(F.lit(" "), F.greatest(F.lit(width) - display_width(text), F.lit(0)))
-    return F.concat(text, fill) if align == "left" else F.concat(fill, text)
+def aligned_line(cells: Sequence[Column], widths: Sequence[int], right: Sequence[bool], gap: str = "  ") -> Column:
+    """One text line in which every cell fills its column's width in terminal cells.
 
-
-def python_display_width(text: str) -> int:
-    """The same width rule for plain Python strings."""
-    return sum(2 if unicodedata.east_asian_width(ch) in ("W", "F") else 1 for ch in text)
+    ``right`` tells which columns hold numbers and end flush.
+    """
+    parts: list[Column] = []
+    for cell, width, flush in zip(cells, widths, right, strict=True):
+        spaces = F.repeat(F.lit(" "), F.lit(width) - display_width(cell))
+        parts += [F.lit(gap), spaces, cell] if flush else [F.lit(gap), cell, spaces]
+    return F.concat(*parts[1:])

@@ -98,27 +98,15 @@ def group_mean_spread(cleaned: DataFrame, group: str = "region") -> DataFrame:
     )
 
 
-def level_grid(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
-    """Every (row level, column level) pair of two label columns, empty pairs included.
+def bar_chart_data(cleaned: DataFrame) -> DataFrame:
+    """Totals and counts on the full region x category grid, zero for empty pairs.
 
-    The column levels are a short list of labels (checked below), so each row
-    level is expanded against that list; the result has the size of the output
-    grid.
+    The levels come from the grouped totals, so the sales are read once. The
+    grid pairs labels, not rows, and has the size of the result.
     """
-    levels = [r[0] for r in df.select(col_key).distinct().orderBy(col_key).collect()]
-    if len(levels) > 100_000:
-        raise ValueError(f"{col_key} has {len(levels)} levels; a full grid is not meaningful")
-    rows = df.select(row_key).distinct()
-    return rows.select(row_key, F.explode(F.array(*[F.lit(v) for v in levels])).alias(col_key))
-
-
-def bar_chart_data(cleaned: DataFrame) -> DataFrame:
-    """Totals and counts on the full region x category grid, zero for empty pairs."""
-    observed = cleaned.groupBy("region", "category").agg(
-        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("count")
-    )
-    grid = level_grid(cleaned, "region", "category")
-    return grid.join(observed, on=["region", "category"], how="left").select(
+    observed = cleaned.groupBy("region", "category").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("count"))
+    regions, categories = (observed.select(c).distinct() for c in ("region", "category"))
+    return regions.crossJoin(categories).join(observed, on=["region", "category"], how="left").select(
         "region",
         "category",
         F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),

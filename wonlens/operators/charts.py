@@ -85,14 +85,16 @@ def box_stats(cleaned: DataFrame, group: str = "region", column: str = "amount")
         group, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_hf")
     )
     x = F.col(column)
-    # One row per group label, built locally from the quantile result.
-    joined = cleaned.where(x.isNotNull()).select(group, column).join(F.broadcast(fences), group)
+    # Null-safe on both joins: rows without a label are a group of their own.
+    limits = fences.select(F.col(group).alias("_group"), "_lf", "_hf")
+    joined = cleaned.where(x.isNotNull()).select(group, column).join(limits, F.col(group).eqNullSafe(F.col("_group")))
     whiskers = joined.groupBy(group).agg(
         F.min(F.when(x >= F.col("_lf"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("_hf"), x)).alias("whisker_high"),
         F.count_if((x < F.col("_lf")) | (x > F.col("_hf"))).alias("outliers"),
     )
-    return fences.join(whiskers, group).select(
+    whiskers = whiskers.withColumnRenamed(group, "_group")
+    return fences.join(whiskers, F.col(group).eqNullSafe(F.col("_group"))).select(
         group, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outliers").cast("bigint").alias("outliers"),
     )

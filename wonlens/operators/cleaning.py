@@ -140,8 +140,7 @@ def removal_audit_by_group(df: DataFrame, group: str = "category", column: str =
     """Audit when each row is judged against its own group's bounds."""
     filled = fill_missing_keys(df) if group in ("region", "category") else df
     bounds = category_bounds(filled, group, column).select(group, "lower", "upper")
-    # One row per group label: small, so it is broadcast to the scan.
-    joined = filled.join(F.broadcast(bounds), on=group, how="left")
+    joined = filled.join(bounds, on=group, how="left")
     valid = is_valid(filled, column)
     x = F.col(column)
     inside = valid & (x >= F.col("lower")) & (x <= F.col("upper"))

@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from wonlens.operators.quantiles import exact_quantiles
 from wonlens.schema import SALE_COLUMN_NAMES
-from wonlens.session import spread
 
 NUMERIC_FEATURES = ["quantity", "unit_price", "customer_age"]
 CATEGORICAL_FEATURES = ["region", "category", "payment_method", "customer_gender"]
@@ -32,21 +30,17 @@ MIN_ROWS = 100
 def split_rows(cleaned: DataFrame, test_fraction: float = 0.2, seed: int = SEED, min_rows: int = MIN_ROWS) -> DataFrame:
     """Every row once, with ``split`` 'train' or 'test'.
 
-    The side depends only on a seeded 53-bit hash of the row's values and on
-    the exact ``test_fraction`` quantile of those hashes, so identical rows
-    share a side, reruns and repartitioning give the same sides, and the test
-    share is the fraction up to ties. Fewer than ``min_rows`` rows is an error.
+    The side is a fixed function of the row's values and the seed: a row is held
+    out if its hash falls into the lowest ``test_fraction`` of all hashes. Rows
+    that come or go later move no other row, and identical rows share a side.
+    The test share is near the fraction, not equal to it. Fewer than
+    ``min_rows`` rows is an error.
     """
-    cols = [F.col(c) for c in cleaned.columns]
-    hashed = cleaned.withColumn("_h", F.shiftright(F.xxhash64(F.lit(seed), *cols), 11).cast("double"))
-    q = exact_quantiles(hashed, ["_h"], [test_fraction]).collect()
-    n = q[0]["n"] if q else 0
+    n = cleaned.limit(min_rows).count()
     if n < min_rows:
         raise ValueError(f"too little data to train and evaluate: {n} rows, at least {min_rows} needed")
-    threshold = q[0]["value"]
-    return hashed.select(
-        *cleaned.columns, F.when(F.col("_h") < F.lit(threshold), "test").otherwise("train").alias("split")
-    )
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in cleaned.columns]), 11)
+    return cleaned.withColumn("split", F.when(place < int(test_fraction * 2**53), "test").otherwise("train"))
 
 
 def feature_prep(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> Pipeline:
@@ -109,10 +103,15 @@ class TrainedModels:
 
 
 def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"), seed: int = SEED) -> TrainedModels:
-    """Fit one shared preparation on the train rows, then each estimator on top of it."""
+    """Fit one shared preparation on the train rows, then each estimator on top of it.
+
+    The rows are dealt out by their values and sorted, so that a refit sees them
+    in the same order however the input was split.
+    """
     train = split.where(F.col("split") == "train").select(*SALE_COLUMN_NAMES)
     test = split.where(F.col("split") == "test").select(*SALE_COLUMN_NAMES)
-    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    train = train.repartition(cores, *SALE_COLUMN_NAMES).sortWithinPartitions(*SALE_COLUMN_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = split.groupBy("split").count().collect()
         sizes = {r["split"]: r["count"] for r in counts}

@@ -74,8 +74,7 @@ def describe(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()
     quart = q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]]
     )
-    # The quartile table is local and holds one row per group and column.
-    out = moments.join(F.broadcast(quart), on=keys, how="left")
+    out = moments.join(quart, on=keys, how="left")
     return out.select(
         *keys,
         F.col("count").cast("bigint").alias("count"),

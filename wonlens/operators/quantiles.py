@@ -26,8 +26,6 @@ from pyspark.sql import types as T
 
 # Default relative rank error of the bracketing sketch (1 / accuracy).
 DEFAULT_ACCURACY = 10_000
-# Bracket tables up to this many rows are broadcast; larger ones are joined by key.
-BROADCAST_ROWS = 200_000
 # Most rows a bracket may hold when its values are ranked in one task; larger
 # brackets (groups of billions of rows) are first narrowed with histograms.
 MAX_BRACKET_ROWS = 2_000_000
@@ -169,8 +167,7 @@ def _bracket_table(spark: SparkSession, keys: list[str], key_fields: list, brack
             T.StructField("hi", T.DoubleType(), False),
         ]
     )
-    table = spark.createDataFrame(brackets, schema)
-    return F.broadcast(table) if len(brackets) <= BROADCAST_ROWS else table
+    return spark.createDataFrame(brackets, schema)
 
 
 def _narrow(
@@ -187,7 +184,7 @@ def _narrow(
     out = {b[: nk + 1]: b for b in brackets}
     # Rows a bracket may hold: the sketch's bound at first, then the rows counted in its kept bins.
     held = {tid: b[nk + 2] * 8.0 / accuracy for tid, b in out.items()}
-    for _ in range(8):
+    while True:
         wide = [b for tid, b in out.items() if held[tid] > MAX_BRACKET_ROWS and b[-1] > b[-2]]
         if not wide:
             break

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wonlens.functions.labels import currency_label, display_width, pad
+from wonlens.functions.labels import aligned_line, currency_label, display_width
 
 
 def currency_labels(groups: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def currency_labels(groups: DataFrame) -> DataFrame:
 
 
 HEADER = ["rank", "region", "category", "total", "mean", "count"]
-ALIGN = ["left", "left", "left", "right", "right", "right"]
+NUMBERS = [False, False, False, True, True, True]
 
 
 def fixed_width_lines(top: DataFrame) -> DataFrame:
@@ -42,5 +42,5 @@ def fixed_width_lines(top: DataFrame) -> DataFrame:
     header = spark.createDataFrame([tuple([0] + HEADER)], "line_no int, c0 string, c1 string, c2 string, c3 string, c4 string, c5 string")
     table = header.unionByName(cells)
     widths = table.agg(*[F.max(display_width(F.col(f"c{i}"))).alias(f"w{i}") for i in range(6)]).first()
-    line = F.concat_ws("  ", *[pad(F.col(f"c{i}"), widths[f"w{i}"], ALIGN[i]) for i in range(6)])
+    line = aligned_line([F.col(f"c{i}") for i in range(6)], [widths[f"w{i}"] for i in range(6)], NUMBERS)
     return table.select("line_no", line.alias("line")).select("line_no", "line", display_width(F.col("line")).alias("display_width"))

@@ -97,7 +97,7 @@ def ttest_pairs(cleaned: DataFrame, column: str = "region", measure: str = "amou
     )
     a = per.select(*[F.col(c).alias(f"{c}_a") for c in [column, "n", "m", "v"]])
     b = per.select(*[F.col(c).alias(f"{c}_b") for c in [column, "n", "m", "v"]])
-    pairs = a.join(F.broadcast(b), F.col(f"{column}_a") < F.col(f"{column}_b"))
+    pairs = a.join(b, F.col(f"{column}_a") < F.col(f"{column}_b"))
     na, nb = F.col("n_a"), F.col("n_b")
     return pairs.select(
         F.col(f"{column}_a").alias("group_a"),
@@ -110,6 +110,11 @@ def ttest_pairs(cleaned: DataFrame, column: str = "region", measure: str = "amou
     )
 
 
+def expected_count(row_total: Column, col_total: Column, n: Column) -> Column:
+    """Count of a cell if both columns were independent; in double, since two margins can exceed 64 bits when multiplied."""
+    return row_total.cast("double") * col_total / n
+
+
 def contingency_cells(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Observed and expected counts on the full level grid of each column pair.
 
@@ -143,7 +148,7 @@ def contingency_cells(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         "a",
         "b",
         F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed"),
-        (F.col("row_total") * F.col("col_total") / F.col("n")).alias("expected"),
+        expected_count(F.col("row_total"), F.col("col_total"), F.col("n")).alias("expected"),
         F.col("n").cast("bigint").alias("n"),
     )
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "wonlens", **conf: str) -> SparkSession:
@@ -30,40 +29,20 @@ def build_session(master: str | None = None, app_name: str = "wonlens", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir`` (or the checkpoint folder already set on the
-    context). Only when neither is set, as in local tests, a fresh folder is
-    made and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir``, or the checkpoint folder set on the
+    context. Without either there is no folder that all executors see, which is
+    an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="wonlens-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    if configured and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    folder = configured or sc.getCheckpointDir()
+    if not folder:
+        raise ValueError("no shared folder: set spark.checkpoint.dir to one that the driver and all executors can reach")
+    return folder.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no other run uses (not created here)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
-
-    A table stored as a few large splits is read by a few tasks; this hashes
-    it (by ``keys`` if given) over the session's default parallelism. Inputs
-    already split that finely are returned unchanged, so no shuffle is added
-    on a large cluster-sized table.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
