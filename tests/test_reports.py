@@ -39,8 +39,8 @@ def test_fixed_width_lines_line_up(twelve):
     lines = reports.fixed_width_lines(aggregates.top_groups(groups, 10)).orderBy("line_no").collect()
     assert [r["line_no"] for r in lines] == list(range(8))
     assert len({r["display_width"] for r in lines}) == 1
-    # "rank  region  category" is as wide as "1     서울    전자    ", where each Korean character takes two cells.
-    assert lines[1]["line"].startswith("1     서울    전자    ")
+    # "rank  region  category" is as wide as "1     부산    의류      ", where each Korean character takes two cells.
+    assert lines[1]["line"].startswith("1     부산    의류      ")
     assert lines[0]["line"].startswith("rank") and "1,400원" in lines[1]["line"]
 
 
