@@ -46,13 +46,13 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     )
     firsts = stored(keys.groupBy("sha256").agg(F.max("page_id").alias("first_id"), F.count("*").alias("records")), "payload_firsts")
 
-    chosen = firsts.select(F.col("first_id").alias("_id"), F.col("sha256").alias("_sha256"))
-    bodies = pages.select(F.col("page_id").alias("_id"), body.alias("payload")).withColumn("_sha256", F.unhex(F.sha2("payload", 256)))
-    same = bodies["_id"].eqNullSafe(chosen["_id"]) & (bodies["_sha256"] == chosen["_sha256"])
-    once = F.row_number().over(Window.partitionBy("sha256").orderBy("sha256"))
-    payloads = bodies.join(chosen, same, "left_semi").select(F.col("_sha256").alias("sha256"), "payload")
-    # One row per digest unless a page_id repeats.
-    payloads.withColumn("_nth", once).where("_nth = 1").drop("_nth").write.option("compression", "zstd").parquet(f"{path}/payloads")
+    no_id = F.lit(-(2**63))
+    chosen = firsts.select(F.coalesce("first_id", no_id).alias("_id"), "sha256")
+    bodies = pages.select(F.coalesce(F.col("page_id").cast("long"), no_id).alias("_id"), F.unhex(F.sha2(body, 256)).alias("sha256"), body.alias("payload"))
+    # One row per digest unless a page_id repeats. Numbering by the join's keys moves the payloads no second time.
+    once = F.row_number().over(Window.partitionBy("_id", "sha256").orderBy("sha256"))
+    payloads = bodies.join(chosen, ["_id", "sha256"], "left_semi").withColumn("_nth", once).where("_nth = 1")
+    payloads.select("sha256", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads")
 
     repeated = firsts.where("records > 1").select("sha256", "first_id")
     rows = keys.join(repeated, "sha256", "left")
