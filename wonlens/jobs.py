@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wonlens.operators import aggregates, audit, charts, checks, cleaning, models, profile, quantiles, reports, stats, trends
-from wonlens.plans import analysis_run, outlier_report, writers
+from wonlens.operators import aggregates, audit, charts, checks, cleaning, demand, models, orders, profile, quantiles, reports, spellings, stats, trends
+from wonlens.plans import analysis_run, outlier_report, repair, writers
 from wonlens.plans.sql_route import group_sales_sql as sql_route
 from wonlens.schema import CATEGORICAL_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS
 from wonlens.sources import csv_files
+from wonlens.sources.single_csv import load_single_csv
 from wonlens.sources.tables import pending_orders, sale_csv_files, sale_records
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -80,6 +81,24 @@ def approx_iqr_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.approx_iqr_bounds(sale_records(spark, folder), accuracy=int(10 / APPROX_RANK_ERROR))
 
 
+def approx_group_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """IQR bounds per category from sketch quartiles, in one pass over the sales."""
+    filled = cleaning.fill_missing_keys(sale_records(spark, folder))
+    return cleaning.approx_iqr_bounds(filled, accuracy=int(10 / APPROX_RANK_ERROR), group_by=["category"])
+
+
+def repair_inflated_sales(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    return repair.repair_inflated_sales(spark, sale_records(spark, folder), dest)
+
+
+def duplicate_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.duplicate_order_audit(sale_records(spark, folder))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spellings.label_variants(sale_records(spark, folder), CATEGORICAL_COLUMNS)
+
+
 # Profiles and quantiles ---------------------------------------------------
 
 
@@ -136,15 +155,29 @@ def group_sales_sql(spark: SparkSession, folder: str, lower: float | None = None
 def group_sales_csv(
     spark: SparkSession, folder: str, lower: float | None = None, upper: float | None = None, dest: str | None = None
 ) -> DataFrame:
-    """Totals from the landed files; the files are parsed once into a written table of rows."""
-    rows = writers.load_landed_files(spark, sale_csv_files(spark, folder), dest)
-    if lower is None or upper is None:
+    """Totals from the landed files.
+
+    With both bounds given this is one plan from the files to the totals.
+    Otherwise the files are parsed once into a written table, since the bounds
+    need their own passes over the rows.
+    """
+    files = sale_csv_files(spark, folder)
+    if lower is not None and upper is not None:
+        rows = csv_files.sale_csv_rows(files)
+    else:
+        rows = writers.load_landed_files(spark, files, dest)
         b = cleaning.iqr_bounds(rows)
         lower = b.lower if lower is None else lower
         upper = b.upper if upper is None else upper
     return aggregates.group_sales(cleaning.fill_missing_keys(cleaning.iqr_filter(rows, lower, upper)))
 
 
+def single_csv_group_sales(spark: SparkSession, path: str, lower: float, upper: float) -> DataFrame:
+    """Ranked group totals of the one CSV file at ``path``, however large."""
+    rows = load_single_csv(spark, path)
+    return aggregates.sort_groups(aggregates.group_sales(cleaning.fill_missing_keys(cleaning.iqr_filter(rows, lower, upper))))
+
+
 def normalize_result(spark: SparkSession, folder: str) -> DataFrame:
     return checks.normalize_result(_groups(spark, folder))
 
@@ -240,6 +273,10 @@ def monthly_trend_index(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_trend_index(trends.monthly_sales(_cleaned(spark, folder)))
 
 
+def next_month_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.next_month_demand(sale_records(spark, folder))
+
+
 # Statistics ---------------------------------------------------------------
 
 

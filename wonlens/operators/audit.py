@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonlens.operators.cleaning import IQRBounds, fill_missing_keys, is_valid, within
@@ -16,6 +16,12 @@ def _ratio(df: DataFrame):
     return considered, F.when(considered, F.col("amount") / base)
 
 
+def is_inflated(df: DataFrame) -> Column:
+    """True where the amount is valid and 8 to 15 times quantity x unit price."""
+    considered, ratio = _ratio(df)
+    return considered & ratio.between(*INFLATION_RANGE)
+
+
 def inflated_amount_audit(df: DataFrame, bounds: IQRBounds) -> DataFrame:
     """Inflated rows among those the IQR filter keeps and among those it removes."""
     considered, ratio = _ratio(df)

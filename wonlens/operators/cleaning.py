@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,11 +53,12 @@ def iqr_bounds(df: DataFrame, column: str = "amount") -> IQRBounds:
     return IQRBounds(by_p[0.25], by_p[0.75])
 
 
-def approx_iqr_bounds(df: DataFrame, column: str = "amount", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """IQR bounds from sketch quartiles; each quartile's rank error is at most n / accuracy."""
-    q = approx_quantiles(df, [column], [0.25, 0.75], accuracy=accuracy)
+def approx_iqr_bounds(df: DataFrame, column: str = "amount", accuracy: int = DEFAULT_ACCURACY, group_by: Sequence[str] = ()) -> DataFrame:
+    """IQR bounds from sketch quartiles, one row per group; each quartile's rank error is at most n / accuracy."""
+    q = approx_quantiles(df, [column], [0.25, 0.75], group_by, accuracy)
     q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
     return q.where(F.col("n") > 0).select(
+        *group_by,
         F.col("n"),
         q1.alias("q1"),
         q3.alias("q3"),

@@ -115,13 +115,14 @@ def exact_quantiles(
     brackets = []
     for row in sketch.collect():
         n = int(row["n"])
+        # A bracket reaches at least two ranks to each side; where the sketch cannot promise that, it takes all values.
+        sure = n * delta >= 6
         for t, p in enumerate(probabilities):
             h = (n - 1) * p
             j = int(math.floor(h))
-            brackets.append(
-                tuple(row[k] for k in keys)
-                + (t, p, n, j, min(j + 1, n - 1), h - j, float(row["approx"][2 * t]), float(row["approx"][2 * t + 1]))
-            )
+            ends = (float(row["approx"][2 * t]), float(row["approx"][2 * t + 1])) if sure else (-math.inf, math.inf)
+            # A whole position needs no upper neighbour.
+            brackets.append(tuple(row[k] for k in keys) + (t, p, n, j, min(math.ceil(h), n - 1), h - j) + ends)
 
     brackets = _narrow(spark, long, keys, key_fields, brackets, accuracy)
     values = _select_ranks(spark, long, keys, key_fields, brackets)
