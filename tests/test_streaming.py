@@ -96,3 +96,31 @@ def test_group_stream_equals_batch_with_fixed_bounds(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.read_group_totals(spark, out).collect())
     want = sorted(tuple(r) for r in aggregates.group_sales(cleaning.clean_sales(sales)[0]).collect())
     assert got == want
+
+
+def test_late_rows_of_open_months_all_count(spark, tmp_path):
+    """Five batches with a stop in between: only rows of closed months may be missing, and no row counts twice."""
+    schema = "order_date date, region string, amount double, arrived_at timestamp"
+
+    def batch(*rows):
+        # Made-up arrivals: (order date, region, amount).
+        made = [(dt.date.fromisoformat(day), region, amount, dt.datetime(2024, 9, 1)) for day, region, amount in rows]
+        spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        jobs.late_totals_stream(table_stream(spark, landing, schema), out, ckpt, delay_days=7).awaitTermination()
+
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    batch(("2024-05-03", "서울", 10.0), ("2024-05-31", None, float("nan")))
+    run()
+    batch(("2024-06-06", "서울", 5.0))  # May is open until an order of 7 June or later
+    run()
+    batch(("2024-05-01", "서울", 1.0), ("2024-05-02", None, None))
+    run()
+    _drop_last_commit(ckpt)
+    batch(("2024-06-30", "서울", 7.0))
+    run()
+    batch(("2024-05-20", "서울", 1000.0), ("2024-06-01", "서울", 2.0), ("2024-05-20", "부산", 1000.0))  # May has closed
+    run()
+    got = {(str(r["month"]), r["region"]): (r["count"], r["total"]) for r in jobs.read_late_totals(spark, out).collect()}
+    assert got == {("2024-05-01", "서울"): (2, 11.0), ("2024-05-01", "미상"): (2, None), ("2024-06-01", "서울"): (3, 14.0)}

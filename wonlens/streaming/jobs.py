@@ -15,11 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from wonlens.operators.cleaning import fill_missing_keys, within
-from wonlens.schema import SALE_COLUMNS
+from wonlens.schema import REGION_FILLER, SALE_COLUMNS
 from wonlens.sources import csv_files
 
 LOADED_SCHEMA = "file_name string, line_no int, " + ", ".join(f"{n} {t}" for n, t in SALE_COLUMNS)
 
+SEVERAL_STATEFUL_STEPS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -52,11 +54,19 @@ def ingested_rows(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(f"{dest}/sale_rows").select(*names)
 
 
-def _complete_result(stream: DataFrame, dest: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _write_results(stream: DataFrame, mode: str, dest: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write each batch's result rows to a folder of its own, so that readers keep the ones before while it is written."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(dest)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{dest}/batch_id={batch_id}")
+
+    return _run(stream.writeStream.outputMode(mode).foreachBatch(write_batch), checkpoint, available_now)
 
-    return _run(stream.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
+
+def _latest(spark: SparkSession, dest: str) -> DataFrame:
+    """The complete result of the latest batch."""
+    batches = spark.read.parquet(dest)
+    return batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).first()[0])
 
 
 def monthly_totals_stream(files: DataFrame, dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -72,7 +82,7 @@ def monthly_totals_stream(files: DataFrame, dest: str, checkpoint: str, availabl
         F.count_if(valid).alias("amount_rows"),
         F.sum(F.when(valid, F.col("amount"))).alias("total"),
     )
-    return _complete_result(monthly, dest, checkpoint, available_now)
+    return _write_results(monthly, "complete", dest, checkpoint, available_now)
 
 
 def group_totals_stream(
@@ -81,14 +91,46 @@ def group_totals_stream(
     """Running region x category totals of rows within fixed bounds."""
     kept = fill_missing_keys(sales.where(within(sales, lower, upper)))
     totals = kept.groupBy("region", "category").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("count"))
-    return _complete_result(totals, dest, checkpoint, available_now)
+    return _write_results(totals, "complete", dest, checkpoint, available_now)
 
 
 def read_group_totals(spark: SparkSession, dest: str) -> DataFrame:
-    out = spark.read.parquet(dest)
+    out = _latest(spark, dest)
     return out.select("region", "category", "total", (F.col("total") / F.col("count")).alias("mean"), "count")
 
 
 def read_monthly_totals(spark: SparkSession, dest: str) -> DataFrame:
-    out = spark.read.parquet(dest)
+    out = _latest(spark, dest)
     return out.select("month", F.col("rows").cast("bigint"), F.col("amount_rows").cast("bigint"), F.coalesce("total", F.lit(0.0)).alias("total"))
+
+
+def late_totals_stream(
+    arrivals: DataFrame, dest: str, checkpoint: str, delay_days: int = 7, available_now: bool = True
+) -> StreamingQuery:
+    """Running rows and totals per month and region of a live feed, with a bound on lateness.
+
+    A month may close once the latest order date is ``delay_days`` past its
+    end; later rows of a closed month are dropped, and its state is given up.
+    Every other row counts once. Each batch writes the groups that it changed.
+    """
+    # The watermark follows the order dates. A month is named by its first day, up to 31 days before its end.
+    ordered = arrivals.withColumn("ordered", F.col("order_date").cast("timestamp")).withWatermark("ordered", f"{delay_days + 31} days")
+    rows = ordered.select(F.date_trunc("month", "ordered").alias("month"), F.coalesce("region", F.lit(REGION_FILLER)).alias("region"), "amount")
+    totals = rows.withWatermark("month", "0 days").groupBy("month", "region").agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("total")
+    )
+    # Spark takes a second watermark only in queries with a single stateful step, as here. A query keeps the settings it started with.
+    conf = arrivals.sparkSession.conf
+    before = conf.get(SEVERAL_STATEFUL_STEPS)
+    conf.set(SEVERAL_STATEFUL_STEPS, "false")
+    try:
+        return _write_results(totals, "update", dest, checkpoint, available_now)
+    finally:
+        conf.set(SEVERAL_STATEFUL_STEPS, before)
+
+
+def read_late_totals(spark: SparkSession, dest: str) -> DataFrame:
+    """The latest count and total of every month and region, closed months included."""
+    last = F.max_by(F.struct("count", "total"), "batch_id")
+    latest = spark.read.parquet(dest).groupBy(F.col("month").cast("date").alias("month"), "region").agg(last.alias("last"))
+    return latest.select("month", "region", "last.count", "last.total")
