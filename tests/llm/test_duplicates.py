@@ -55,6 +55,13 @@ def test_rows_without_id_are_copies_too(spark):
     assert [tuple(r) for r in exact_copies.without_copies(docs).collect()] == [(None, "a b")]
 
 
+def test_different_texts_stay_without_or_with_one_id(spark):
+    rows = [(None, "alpha"), (None, "beta"), (None, "be ta"), (None, "be ta"), (5, "gamma"), (5, "delta ray"), (5, "gamma"), (4, "delta  ray"), (6, "gam ma")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, exact_copies.without_copies(docs).collect()), key=str)
+    assert got == sorted([(None, "alpha"), (None, "be ta"), (4, "delta  ray"), (6, "gam ma")], key=str)
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wonlens.llm.storage import stored
@@ -175,9 +175,15 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay; one row of those that repeat a doc_id and text."""
-    stays = exact_copies(docs).where("kept").select(F.coalesce("doc_id", F.lit(-(2**63))).alias("_stays")).distinct()
-    keyed = docs.withColumn("_stays", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))))
-    # The join leaves the rows dealt out by the same key, so numbering them needs no further shuffle.
-    one = Window.partitionBy("_stays").orderBy(F.length("text").desc())
-    return keyed.join(stays, "_stays", "left_semi").withColumn("_nth", F.row_number().over(one)).where("_nth = 1").select(*docs.columns)
+    """One row of ``docs`` for each text: the row with the most code points, then the smallest doc_id; a null doc_id comes last.
+
+    Rows are told apart by their text alone, so different texts all stay, even
+    where they share a doc_id or have none. Each task first picks among its own
+    rows, so a text that makes up a large part of the table sends one row per
+    task.
+    """
+    hashable = [name for name, kind in docs.dtypes if "map<" not in kind]
+    # The hash of the row settles ties, so that reruns agree.
+    order = F.struct(F.length(F.coalesce("text", F.lit(""))), F.col("doc_id").isNotNull(), F.bitwise_not(F.col("doc_id").cast("long")), F.xxhash64(*hashable))
+    best = docs.groupBy(text_digest(F.col("text")).alias("_digest")).agg(F.max_by(F.struct(*docs.columns), order).alias("_best"))
+    return best.select("_best.*")
