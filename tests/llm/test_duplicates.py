@@ -79,6 +79,17 @@ def test_near_duplicates_match_comparing_all_pairs(odd, odd_rows):
     assert {r["doc_id"] for r in simhash.one_of_each(odd).collect()} == set(want.values())
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    base = " ".join(f"word{i}" for i in range(400))
+    near = next(t for i in range(400) if 0 < (plain_fingerprint(t := base.replace(f"word{i} ", f"other{i} ")) ^ plain_fingerprint(base)).bit_count() <= 2)
+    rows = [(3, near), (7, base), (7, "quite another text"), (None, near + " "), (None, "first text without id"), (None, "second one, unlike it"), (None, "second  one, unlike it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r["doc_id"], " ".join(r["text"].split())) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(left, key=str) == sorted([(3, near), (7, "quite another text"), (None, "first text without id"), (None, "second one, unlike it")], key=str)
+    found = {(r["doc_id"], r["fingerprint"] % 2**64): r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert found[7, plain_fingerprint(base)] == 3 and found[7, plain_fingerprint("quite another text")] == 7
+
+
 def test_links_lose_no_pair_of_close_fingerprints(spark):
     draw = random.Random(3)
     values = {draw.getrandbits(64) for _ in range(60)}

@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wonlens.llm.components import connected_components
 from wonlens.llm.storage import stored
@@ -49,15 +50,20 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashed), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row."""
+def _printed(texts: DataFrame, shingle: int) -> DataFrame:
+    """``texts`` with the fingerprint (a signed long) in place of its last column, the text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text, shingle) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            found = [fingerprint(text, shingle) for text in batch.columns[-1].cast(pa.binary()).to_pylist()]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(found, pa.int64())], [*batch.schema.names[:-1], "fingerprint"])
+
+    return texts.mapInArrow(compute, StructType(texts.schema.fields[:-1]).add("fingerprint", "long"))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, fingerprint long")
+
+def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """(doc_id, fingerprint as a signed long) of every row."""
+    return _printed(docs.select(F.col("doc_id").cast("long"), "text"), shingle)
 
 
 def _ones(segment: int) -> Column:
@@ -90,23 +96,42 @@ def near_links(nodes: DataFrame) -> DataFrame:
     return values.groupBy("value").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).select("a", F.explode("all").alias("b")).where("a < b")
 
 
+def _groups(prints: DataFrame, first: Column) -> DataFrame:
+    """(fingerprint, group, first) of every distinct fingerprint, with the least ``first`` among its rows.
+
+    Fingerprints linked directly or in steps form a group, named by its smallest
+    fingerprint. Names do not come from doc_id, which rows may share or lack.
+    """
+    distinct = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    nodes = stored(distinct.withColumn("node", F.col("fingerprint")), "distinct_fingerprints")
+    found = connected_components(near_links(nodes.select("node", "fingerprint")))
+    return nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"), "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id): documents linked by fingerprints at most two bits apart, directly or in steps.
 
     component_id is the smallest doc_id reachable. Null and blank texts have
     fingerprint zero and link like any other. Rows that share a doc_id each get
-    a row; a row without doc_id gets its fingerprint and no component. An empty
-    table gives an empty result.
+    a row; a row without doc_id links others, but gets no component itself. An
+    empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "distinct_fingerprints")
-    found = connected_components(near_links(nodes))
-    named = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = stored(_groups(prints, F.col("doc_id")), "fingerprint_groups")
+    # Stored, so that Spark can split the join where one group has very many fingerprints.
+    names = stored(groups.groupBy("group").agg(F.min("first").alias("component_id")), "group_names")
+    named = groups.join(names, "group").select("fingerprint", "component_id")
     joined = prints.join(named, "fingerprint", "left")
     return joined.select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group of near-duplicates; rows without doc_id stay."""
-    gone = near_duplicates(docs, shingle).where("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest doc_id; a null doc_id comes last."""
+    # The rows are stored with a number of their own, since doc_id does not tell all of them apart.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    keyed = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
+    prints = stored(_printed(keyed, shingle), "fingerprints")
+    # Among equal ids the hash of the text decides, so that reruns agree.
+    groups = _groups(prints, F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row"))
+    stays = groups.groupBy("group").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
