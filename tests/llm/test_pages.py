@@ -28,6 +28,16 @@ def test_blocks_of_careless_html():
     assert page_blocks(None) == page_blocks("") == page_blocks("<p> </p>") == []
 
 
+@pytest.mark.parametrize("tag", ["svg", "math", "iframe", "object"])
+def test_self_closed_elements_hide_no_text(tag):
+    assert [b.text for b in page_blocks(f"<article><{tag} class='icon'/><p>One.</p><p>Two.</p></article>")] == ["One.", "Two."]
+
+
+def test_formulas_are_text_of_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn><mspace/></mrow><annotation encoding='application/x-tex'>x=2</annotation></semantics></math>"
+    assert [b.text for b in page_blocks(f"<article><p>Let {formula} be.</p><svg><text>no</text></svg><p>So.</p></article>")] == ["Let x=2 be.", "So."]
+
+
 def test_labeller_on_layouts_it_has_not_seen(labeller):
     composer = Composer(seed=77)
     pages = [composer.page() for _ in range(300)]
@@ -44,6 +54,13 @@ def test_main_text_of_odd_pages(spark, labeller):
     assert sorted(map(tuple, got), key=str) == sorted([(1, "u", text, len(text))] * 2 + [(2, None, "", 0), (3, "u", "", 0), (None, "u", "", 0)], key=str)
 
 
+def test_main_text_keeps_an_article_with_icons_and_formulas(spark, labeller):
+    line = "The area grows with the square of the side, as the table of measured plots shows."
+    page = f"<nav><a href=/>Home</a></nav><article><svg class='icon'/><h1>Plots</h1><p>{line}</p><p>Let <math><mi>x</mi></math> be the side. {line}</p></article><footer>&copy; us</footer>"
+    got = block_labeller.main_text(spark.createDataFrame([(1, "u", page, None)], PAGES), labeller).first()
+    assert got[2] == f"Plots\n{line}\nLet x be the side. {line}"
+
+
 def test_archive_gives_back_the_records(spark):
     long = "é" * 600
     rows = [(1, "http://a/\r\nX: y", long, ""), (2, None, long, ""), (9, "http://b/", long, ""), (3, "u", "short", ""), (4, "u", "short", ""), (5, "u", None, ""), (9, "http://b/", long, "")]

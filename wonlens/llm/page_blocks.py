@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements that hold no text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "math", "iframe", "object", "select", "textarea", "canvas", "audio", "video"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "canvas", "audio", "video", "annotation", "annotation-xml"}
 # Elements without an end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements within a line of text; every other one starts and ends a block.
@@ -15,6 +15,13 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
+# Elements of formulas, which stand within a line too. An annotation repeats its formula in another notation.
+FORMULA = {
+    "annotation", "annotation-xml", "maction", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover",
+    "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext",
+    "mtr", "munder", "munderover", "semantics",
+}
+INLINE |= FORMULA
 # Elements that an opening tag ends if they are still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements that such an end does not reach across.
@@ -76,6 +83,9 @@ class _Reader(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # One that hides text or belongs to a formula has no end tag to come; left open, it would reach over what follows.
+        if tag in HIDDEN or tag in FORMULA:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
