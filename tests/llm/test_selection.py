@@ -38,6 +38,13 @@ def test_mix_comes_near_its_targets(odd, odd_rows):
     assert all(mixed[i] == n for i, n in copies.items() if n)
 
 
+def test_rows_without_id_are_chosen_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"ten words of text {i} with a few more here", "a") for i in range(80)], "doc_id long, text string, source string")
+    rows = mixing.mixture(docs).collect()
+    assert abs(sum(r["taken"] for r in rows) - rows[0]["target"]) <= 10
+    assert mixing.mixed(docs).count() * 10 == sum(r["taken"] for r in rows)
+
+
 def test_empty_mix(none):
     assert mixing.mixture(none).count() == 0 and mixing.mixed(none).count() == 0
 

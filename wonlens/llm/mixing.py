@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, with documents chosen by thresholds on a hash of their id."""
+"""Mixing sources to target weights, with documents chosen by thresholds on a hash of their id and text."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ HASH_BITS = 60
 
 
 def _hash():
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     """(doc_id, size, source_size, target, taken) of every row: the words of each document that the mix takes, repeats counted.
 
     A document is taken whole, up to ``repeats`` times. The choice depends on
-    doc_id alone, so reruns agree; rows that share a doc_id are taken together.
+    doc_id and text alone, so reruns agree; rows that share both are taken together.
     Null texts have size 0, null sources are a source of their own, and an
     empty table gives an empty result.
     """
