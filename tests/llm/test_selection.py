@@ -58,6 +58,11 @@ def test_classifier_agrees_with_labels_it_has_not_seen(spark, data_root):
     assert counts[0, False] / (counts[0, False] + counts.get((0, True), 0)) > 0.95
 
 
+def test_all_of_a_text_without_spaces_is_judged():
+    start, rest = b"a" * quality.PIECE, b"#1" * (quality.PIECE // 2)
+    assert (quality.document_features([start + rest]) == quality.document_features([start, rest])).all()
+
+
 def test_classifier_on_odd_rows(odd, odd_rows, none):
     rows = quality.score_quality(odd).collect()
     assert len(rows) == len(odd_rows) and {r["doc_id"] for r in rows if r["quality"] == 0} >= {40, 41, 42}

@@ -33,6 +33,9 @@ REMEMBERED_WORDS = 1_000_000
 #: Words of no weight added to each document, so that a text of a few words is not judged by one odd word.
 NEUTRAL_WORDS = 10
 
+#: Bytes of a word that count as one; a text without spaces is a single long word.
+PIECE = 64
+
 ASCII_LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
 UPPER_CASE = bytes(range(65, 91))
 LETTERS_AND_PROSE_MARKS = ASCII_LETTERS + b"0123456789 \t\r\n.,;:'\"()?!-" + bytes(range(128, 256))
@@ -93,15 +96,22 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> Vo
     return model
 
 
+def pieces(words: list[bytes]) -> list[bytes]:
+    """The words, long ones cut into pieces that each count as a word, so that all of a text without spaces is judged."""
+    if all(len(word) <= PIECE for word in words):
+        return words
+    return [word[i : i + PIECE] for word in words for i in range(0, len(word), PIECE)]
+
+
 def word_features(word: bytes) -> tuple[int, int, int]:
     """Hashed features of a word: itself in lower case, its last three bytes, and its shape (kinds of characters in order)."""
-    shape = re.sub(rb"(.)\1+", rb"\1", word[:64].translate(SHAPE), flags=re.DOTALL)
+    shape = re.sub(rb"(.)\1+", rb"\1", word.translate(SHAPE), flags=re.DOTALL)
     return tuple(crc32(kind + value) % (FEATURES - 1) + 1 for kind, value in ((b"w", word.lower()), (b"e", word[-3:]), (b"s", shape)))
 
 
 def document_features(words: list[bytes]) -> np.ndarray:
     """Mean of the words' features, neutral words counted; feature 0 is the share of words that repeat the one before."""
-    out = np.zeros(FEATURES, np.float32)
+    out, words = np.zeros(FEATURES, np.float32), pieces(words)
     for word, n in Counter(words).items():
         for feature in word_features(word):
             out[feature] += n
@@ -130,6 +140,7 @@ class Scorer:
         def score(words: list[bytes]) -> float:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+            words = pieces(words)
             repeats = sum(map(eq, words, islice(words, 1, None)))
             total = (sum(map(known.__getitem__, words)) + weights[0] * repeats) / (len(words) + NEUTRAL_WORDS)
             return float(1 / (1 + np.exp(-np.clip(total + bias, -500, 500))))
