@@ -63,6 +63,13 @@ def test_all_of_a_text_without_spaces_is_judged():
     assert (quality.document_features([start + rest]) == quality.document_features([start, rest])).all()
 
 
+def test_classifier_learns_from_rows_without_id(spark):
+    text = F.concat(F.lit("The plain sentence with the number "), F.col("id"), F.lit(" ends here. Another one follows it."))
+    docs = spark.range(16_000).select(F.lit(None).cast("long").alias("doc_id"), text.alias("text"))
+    assert quality.score_quality(docs).where("quality > 0").count() == 16_000
+    assert quality.train(docs.withColumn("text", F.lit("The same sentence in every row."))) is not None
+
+
 def test_classifier_on_odd_rows(odd, odd_rows, none):
     rows = quality.score_quality(odd).collect()
     assert len(rows) == len(odd_rows) and {r["doc_id"] for r in rows if r["quality"] == 0} >= {40, 41, 42}

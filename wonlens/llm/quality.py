@@ -173,7 +173,7 @@ def train(docs: DataFrame) -> Scorer | None:
             found = [sum(v * 3**i for i, v in enumerate(votes(text, text.split()))) for text in _texts(batch)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.int32())], ["hash", "pattern"])
 
-    keyed = docs.select(F.xxhash64("doc_id").alias("hash"), "text")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("hash"), "text")
     counted = stored(keyed.mapInArrow(judge, "hash long, pattern int").groupBy("pattern").count(), "vote_patterns")
     rows = counted.collect()  # at most 3 ** 7
     if not rows:
@@ -190,11 +190,13 @@ def train(docs: DataFrame) -> Scorer | None:
                 yield pa.record_batch([batch.column(0), pa.array(good), pa.array(features, pa.binary())], ["hash", "good", "features"])
 
     every = max(1, round(counts.sum() / TRAINING_DOCUMENTS))
-    sample = keyed.where(F.pmod("hash", F.lit(every)) == 0).limit(2 * TRAINING_DOCUMENTS)
-    taught = sample.mapInArrow(describe, "hash long, good double, features binary").collect()
+    sample = keyed.where(F.pmod("hash", F.lit(every)) == 0)
+    # A table of few different rows may have none in the sample; then any rows teach.
+    for rows in (sample, keyed):
+        taught = rows.limit(2 * TRAINING_DOCUMENTS).mapInArrow(describe, "hash long, good double, features binary").collect()
+        if taught:
+            break
     taught.sort(key=lambda r: (r["hash"], bytes(r["features"])))
-    if not taught:
-        return None
     return fit_scorer(np.stack([np.frombuffer(r["features"], np.float32) for r in taught]), np.array([r["good"] for r in taught]))
 
 
