@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wonlens.llm import exact_copies as copies
-from wonlens.llm import block_labeller, mixing, nearest, packing, quality, simhash, token_files, url_rules, web_archive
+from wonlens.llm import block_labeller, metric_join, mixing, nearest, packing, quality, simhash, token_files, url_rules, web_archive
 from wonlens.llm.storage import stored
 from wonlens.session import new_output_dir
 from wonlens.sources.tables import read_table
@@ -84,3 +84,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one: query_id, rank, vec_id, score."""
     return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of each label: vec_id, n_links, component_id, kept."""
+    return metric_join.near_vectors(read_table(spark, folder, "embeddings"), least=0.93)
