@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens: sequence_id, length, ids, doc_ids."""
-    pieces = stored(packing.token_pieces(docs, tokenizer_file(), end_id=0, capacity=CAPACITY), "pieces")
+    """Training sequences of at most 2048 tokens: sequence_id, length, ids (little-endian unsigned 16-bit integers), doc_ids."""
+    pieces = stored(packing.token_pieces(docs, tokenizer_file(), end_id=0, capacity=CAPACITY, width=2), "pieces")
     return packing.sequences(packing.pack(pieces, CAPACITY))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wonlens.llm import packing, token_files
+from wonlens.llm.batches import text_slices
 from wonlens.llm.queries import tokenizer_file
-from wonlens.llm.tokens import little_endian, text_encoder
+from wonlens.llm.tokens import TextEncoder, little_endian, text_encoder
 from wonlens.session import new_output_dir
 
 
@@ -90,3 +92,23 @@ def test_every_piece_has_one_place_in_the_plan(counts):
 
 def test_an_empty_table_packs_to_nothing(none, tokenizer):
     assert packing.pack(packing.token_pieces(none, tokenizer, 0, 100), 100).count() == 0
+
+
+def test_texts_without_spaces_are_not_remembered(tokenizer):
+    encoder = TextEncoder(tokenizer)
+    first = encoder("서울".encode() * 1000)
+    tracemalloc.start()
+    for i in range(300):
+        encoder(("서울" * 1000 + str(i)).encode())
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1e6 and first == encoder("서울".encode() * 1000)
+
+
+def test_slices_are_bounded_by_bytes():
+    texts = ["a" * n for n in (10, 5000, 10, 10, 900, 900)] + [None, ""]
+    batch = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(text_slices([batch], most=1000))
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist()
+    assert all(sum(len(t or "") for t in p.column(1).to_pylist()[1:]) < 1000 for p in parts) and len(parts) > 2
+    assert list(text_slices([batch.slice(0, 0)])) == []

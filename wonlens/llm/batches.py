@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text in a slice, about. A longer text has a slice of its own.
+#: Bytes of text in a slice, about; more only where its first text is longer.
 SLICE = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: int | str = 1, most: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in order, in slices whose texts together hold about ``most`` bytes.
+    """The rows of all batches in order, in slices whose texts hold less than ``most`` bytes beside the first one.
 
     Work on a slice then takes memory by the size of its texts, not by their
     number. Nothing is copied.

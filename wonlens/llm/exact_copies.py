@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wonlens.llm.storage import stored
+from wonlens.llm.storage import row_key, rows_with_keys, stored
 
 #: Keys that one index holds at most before it hands on what it has; about 400 bytes each.
 KEYS_PER_TASK = 500_000
@@ -116,54 +116,61 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), 256)
 
 
-GROUPS = pa.schema([("digest", pa.binary()), ("chars", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
+GROUPS = pa.schema([("digest", pa.binary()), ("chars", pa.int64()), ("keep_id", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("group_size", pa.int64())])
+GROUPS_DDL = "digest binary, chars long, keep_id long, high long, low long, group_size long"
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge rows of equal digest: the longest original text stays, then the smallest doc_id; sizes add up."""
+    """Merge rows of equal digest: the longest original text stays, then the smallest doc_id, then the smallest row key; sizes add up."""
     index = DigestIndex()
 
     def close() -> Iterator[pa.RecordBatch]:
-        rows = [(digest, *value) for digest, value in index.items()]
+        rows = [(digest, -chars, None if no_id else doc_id, high, low, size) for digest, ((chars, no_id, doc_id, high, low), size) in index.items()]
         for i in range(0, len(rows), 10_000):
             yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows[i : i + 10_000]), GROUPS)], schema=GROUPS)
 
     for batch in batches:
-        for digest, chars, doc_id, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            row = index.find(digest)
-            if row is None:
-                index.add(digest, (chars, doc_id, size))
-                continue
-            old_chars, old_id, old_size = index.values[row]
-            better = chars > old_chars or chars == old_chars and doc_id is not None and (old_id is None or doc_id < old_id)
-            index.values[row] = (chars, doc_id, old_size + size) if better else (old_chars, old_id, old_size + size)
+        for digest, chars, doc_id, high, low, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rank = (-chars, doc_id is None, doc_id or 0, high, low)
+            at = index.find(digest)
+            if at is None:
+                index.add(digest, (rank, size))
+            else:
+                best, before = index.values[at]
+                index.values[at] = (min(best, rank), before + size)
         if len(index) >= KEYS_PER_TASK:
             yield from close()
             index = DigestIndex()
     yield from close()
 
 
+def _groups(rows: DataFrame) -> DataFrame:
+    """(digest, keep_id, high, low, group_size) of each digest, from rows (digest, chars, doc_id, high, low): which row stays, and how many there are.
+
+    Each task first merges its own rows in an index, so a text that makes up a
+    large part of the table sends one row per task. The merged rows meet by
+    digest, in as many tasks as the number of rows asks for.
+    """
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // KEYS_PER_TASK) * 2)
+    merged = rows.withColumn("size", F.lit(1).cast("long")).mapInArrow(_merge, GROUPS_DDL)
+    groups = merged.repartition(parts, "digest").mapInArrow(_merge, GROUPS_DDL)
+    # An index that had to close early leaves a digest in two rows; this grouping is over at most a few rows each.
+    best = F.min_by(F.struct("keep_id", "high", "low"), F.struct(-F.col("chars"), F.col("keep_id").isNull(), "keep_id", "high", "low"))
+    return groups.groupBy("digest").agg(best.alias("best"), F.sum("group_size").alias("group_size")).select("digest", "best.*", "group_size")
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) of every row, dropped ones too.
 
     Of equal texts, the one with the most code points before removing white
     space stays, then the smallest doc_id; a null doc_id comes last. Null and
     blank texts are equal to the empty text. Repeated rows count as copies.
-
-    Each task first merges its own rows in an index, so a text that makes up a
-    large part of the table sends one row per task. The merged rows meet by
-    digest, in as many tasks as the number of documents asks for.
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(F.col("doc_id").cast("long"), F.length(text).cast("long").alias("chars"), F.unhex(text_digest(text)).alias("digest")), "digests")
-    schema = "digest binary, chars long, keep_id long, group_size long"
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // KEYS_PER_TASK) * 2)
-    merged = rows.select("digest", "chars", "doc_id", F.lit(1).cast("long").alias("size")).mapInArrow(_merge, schema)
-    groups = merged.repartition(parts, "digest").mapInArrow(_merge, schema)
-    # An index that had to close early leaves a digest in two rows; this sum is over at most a few rows each.
-    best = F.max_by(F.struct("keep_id"), F.struct("chars", F.col("keep_id").isNotNull(), -F.col("keep_id")))
+    none = F.lit(0).cast("long")
     # Stored, so that Spark can split the join where one digest has very many rows.
-    groups = stored(groups.groupBy("digest").agg(best["keep_id"].alias("keep_id"), F.sum("group_size").alias("group_size")), "copy_groups")
+    groups = stored(_groups(rows.select("digest", "chars", "doc_id", none.alias("high"), none.alias("low"))).drop("high", "low"), "copy_groups")
     joined = rows.join(groups, "digest")
     return joined.select(
         "doc_id",
@@ -178,12 +185,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each text: the row with the most code points, then the smallest doc_id; a null doc_id comes last.
 
     Rows are told apart by their text alone, so different texts all stay, even
-    where they share a doc_id or have none. Each task first picks among its own
-    rows, so a text that makes up a large part of the table sends one row per
-    task.
+    where they share a doc_id or have none.
     """
-    hashable = [name for name, kind in docs.dtypes if "map<" not in kind]
-    # The hash of the row settles ties, so that reruns agree.
-    order = F.struct(F.length(F.coalesce("text", F.lit(""))), F.col("doc_id").isNotNull(), F.bitwise_not(F.col("doc_id").cast("long")), F.xxhash64(*hashable))
-    best = docs.groupBy(text_digest(F.col("text")).alias("_digest")).agg(F.max_by(F.struct(*docs.columns), order).alias("_best"))
-    return best.select("_best.*")
+    text = F.coalesce(docs["text"], F.lit(""))
+    rows = docs.select(F.unhex(text_digest(text)).alias("digest"), F.length(text).cast("long").alias("chars"), docs["doc_id"].cast("long").alias("doc_id"), *row_key(docs))
+    return rows_with_keys(docs, _groups(stored(rows, "digests")).select("high", "low"))

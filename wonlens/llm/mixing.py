@@ -81,7 +81,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], share: float, repeat
     above = F.when(2 * F.col("rest") >= F.col("inside"), F.lit(1 << left)).otherwise(0)
     bounds = open_ranges.select(F.col("source").alias("_source"), (F.col("low") + above).alias("bound"))
     joined = targets.join(bounds, F.col("source").eqNullSafe(F.col("_source")), "left")
-    return stored(joined.select("source", "source_size", "target", "copies", F.coalesce("bound", F.lit(0)).alias("bound")), "mixing_plan")
+    return stored(joined.select("source", "source_size", "target", "copies", F.when(F.col("copies") < repeats, F.coalesce("bound", F.lit(0))).otherwise(0).alias("bound")), "mixing_plan")
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
@@ -102,7 +102,8 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, repeats: int = 2) -> DataFrame:
     """The rows of ``docs`` that the mix takes, a row for each time."""
     plan = mixing_plan(stored(document_sizes(docs), "document_sizes"), weights, share, repeats)
-    plan = plan.select(F.col("source").alias("_source"), F.col("copies").alias("_copies"), F.col("bound").alias("_bound"))
-    times = (F.col("_copies") + (_hash() < F.col("_bound")).cast("long")).cast("int")
-    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_source")))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_time")).drop("_time")
+    # As a struct, so that no column of the documents clashes with the plan's.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("source").alias("of"), _hash().alias("hash"))
+    times = (F.col("copies") + (F.col("hash") < F.col("bound")).cast("long")).cast("int")
+    joined = rows.join(plan, F.col("of").eqNullSafe(F.col("source")))
+    return joined.select("document", F.explode(F.array_repeat(F.lit(0), times))).select("document.*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.storage import stored
 from wonlens.llm.tokens import little_endian, text_encoder
 
@@ -25,26 +26,28 @@ from wonlens.llm.tokens import little_endian, text_encoder
 GROUP = 100_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, width: int = 4) -> DataFrame:
     """(doc_id, piece, start, length, ids): each text's ids and ``end_id``, cut only where longer than ``capacity``.
 
-    ids are little-endian unsigned 32-bit integers. A null text counts as empty
-    and is one piece holding the end id.
+    ids are little-endian unsigned integers of ``width`` bytes; two are enough
+    for most vocabularies, and an id beyond them is an error. A null text counts as empty and is
+    one piece holding the end id.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         end = little_endian([end_id])
-        for batch in batches:
+        if max(encoder.tokenizer.get_vocab_size() - 1, end_id) >= 256**width:
+            raise ValueError(f"the vocabulary has ids that {width} bytes do not hold")
+        for batch in text_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                ids = encoder(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-            for i in range(0, len(rows), 5000):
-                yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows[i : i + 5000]), schema)], schema=schema)
+                ids = np.frombuffer(encoder(text) + end, "<u4").astype(f"<u{width}", copy=False)
+                for piece, at in enumerate(range(0, len(ids), capacity)):
+                    part = ids[at : at + capacity]
+                    rows.append((doc_id, piece, at, len(part), part.tobytes()))
+            yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -112,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     table stays empty; repeated rows are packed like any others.
     """
     groups = -(-pieces.count() // GROUP) + 63
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     sizes = stored(keyed.groupBy("length", "_group").count(), "piece_counts")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most one row per length
     if not counts:
@@ -138,7 +141,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, length, ids, doc_ids): the packed pieces' ids in a row; ids as little-endian unsigned 32-bit integers."""
+    """(sequence_id, length, ids, doc_ids): the packed pieces' ids in a row, in the form that they have."""
     inside = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id")))  # bounded: a sequence holds at most ``capacity`` tokens
     rows = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), inside.alias("inside"))
     ids = F.aggregate(F.col("inside.ids"), F.lit(b""), lambda joined, part: F.concat(joined, part))

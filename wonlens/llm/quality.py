@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.storage import stored
 
 GOOD, BAD, NONE = 1, 0, 2
 FEATURES = 2048
 #: Documents on which the scorer is trained, about; they take 8 KB each on the driver.
 TRAINING_DOCUMENTS = 4000
-REMEMBERED_WORDS = 1_000_000
+#: Words whose weights a task remembers; about 40 MB.
+REMEMBERED_WORDS = 200_000
 #: Words of no weight added to each document, so that a text of a few words is not judged by one odd word.
 NEUTRAL_WORDS = 10
 
@@ -132,14 +134,14 @@ class Scorer:
 
         class Known(dict):
             def __missing__(self, word: bytes) -> float:
+                if len(self) >= REMEMBERED_WORDS:
+                    self.clear()
                 value = self[word] = sum(weights[f] for f in word_features(word))
                 return value
 
         known = Known()
 
         def score(words: list[bytes]) -> float:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
             words = pieces(words)
             repeats = sum(map(eq, words, islice(words, 1, None)))
             total = (sum(map(known.__getitem__, words)) + weights[0] * repeats) / (len(words) + NEUTRAL_WORDS)
@@ -161,15 +163,15 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 300, rate: f
     return Scorer(weights, float(bias))
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return (text or b"" for text in batch.columns[-1].cast(pa.binary()).to_pylist())
 
 
 def train(docs: DataFrame) -> Scorer | None:
     """Learn from the votes on all documents; None for an empty table."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found = [sum(v * 3**i for i, v in enumerate(votes(text, text.split()))) for text in _texts(batch)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.int32())], ["hash", "pattern"])
 
@@ -182,7 +184,7 @@ def train(docs: DataFrame) -> Scorer | None:
     model = fit_votes(codes[:, None] // 3 ** np.arange(7) % 3, counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             split = [(text, text.split()) for text in _texts(batch)]
             if split:
                 good = model.posterior(np.array([votes(text, words) for text, words in split]))
@@ -210,7 +212,7 @@ def score_quality(docs: DataFrame, scorer: Scorer | None = None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = scorer.scorer()
-        for batch in batches:
+        for batch in text_slices(batches):
             found = [judge(words) if (words := text.split()) else 0.0 for text in _texts(batch)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.float64())], ["doc_id", "quality"])
 
@@ -226,9 +228,13 @@ def good_documents(docs: DataFrame) -> DataFrame:
     if scorer is None:
         return docs
 
-    @F.pandas_udf("boolean")
-    def keep(texts):
+    @F.arrow_udf("boolean")
+    def keep(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judge = scorer.scorer()
-        return texts.map(lambda text: bool(words := (text or "").encode().split()) and judge(words) >= 0.5)
+        for texts in columns:
+            found: list[bool] = []
+            for part in text_slices([pa.record_batch([texts], ["text"])], 0):
+                found += [bool(words := text.split()) and judge(words) >= 0.5 for text in _texts(part)]
+            yield pa.array(found, pa.bool_())
 
     return docs.where(keep("text"))

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.components import connected_components
-from wonlens.llm.storage import stored
+from wonlens.llm.storage import row_key, rows_with_keys, stored
 
 SEED = 42
 SEGMENTS = 16
@@ -54,7 +55,7 @@ def _printed(texts: DataFrame, shingle: int) -> DataFrame:
     """``texts`` with the fingerprint (a signed long) in place of its last column, the text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, -1):
             found = [fingerprint(text, shingle) for text in batch.columns[-1].cast(pa.binary()).to_pylist()]
             yield pa.record_batch([*batch.columns[:-1], pa.array(found, pa.int64())], [*batch.schema.names[:-1], "fingerprint"])
 
@@ -127,11 +128,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 def one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates: that with the smallest doc_id; a null doc_id comes last."""
-    # The rows are stored with a number of their own, since doc_id does not tell all of them apart.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    keyed = rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
+    keyed = docs.select(docs["doc_id"].cast("long").alias("doc_id"), *row_key(docs), docs["text"].alias("text"))
     prints = stored(_printed(keyed, shingle), "fingerprints")
-    # Among equal ids the hash of the text decides, so that reruns agree.
-    groups = _groups(prints, F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row"))
-    stays = groups.groupBy("group").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(stays, "_row", "left_semi").select(*docs.columns)
+    # Among equal ids the hash of the row decides, so that reruns agree.
+    groups = _groups(prints, F.struct(F.col("doc_id").isNull(), "doc_id", "high", "low"))
+    stays = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.high", "first.low")
+    return rows_with_keys(docs, stays)

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.storage import stored
 from wonlens.llm.tokens import little_endian, text_encoder
 
@@ -49,9 +50,11 @@ def to_stream(documents: list[tuple[int | None, np.ndarray]], length: int, metad
     np.concatenate([x for _, x in documents], out=ids[: sizes.sum()])
     ends = np.zeros(len(ids), bool)
     ends[last] = True
+    mask = np.ones(len(ids), bool)
+    mask[last[-1] + 1 :] = False
     offsets = np.concatenate([[0], np.cumsum(np.bincount(last // length, minlength=rows))]).astype("int32")
     doc_ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array([doc_id for doc_id, _ in documents], pa.int64()))
-    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, np.arange(len(ids)) <= last[-1], ends)]
+    lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask, ends)]
     schema = file_schema(length, lists[0].type.value_type, metadata)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, schema) as writer:
@@ -91,7 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, l
         def close() -> pa.RecordBatch:
             return pa.record_batch([pa.array([to_stream(held, length, {"part": str(part), "number": str(number)})], pa.binary())], ["value"])
 
-        for batch in batches:
+        for batch in text_slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 ids = np.frombuffer(encoder(text) + little_endian([end_id]), "<u4").astype(id_type)
                 held.append((doc_id, ids))

@@ -8,8 +8,8 @@ from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
-# Words remembered by one Python worker; about 200 MB. Forgetting them only costs time.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered by one Python worker, and bytes of the longest; about 60 MB together. Forgetting them only costs time.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 48
 
 
 def _byte_letters() -> dict[int, int]:
@@ -32,7 +32,8 @@ class WordEncoder(dict):
 
     Right for tokenizers that drop white space and never join pieces across
     it, so that a text's ids are those of its words in a row. ``fits`` tells
-    whether a tokenizer is of that kind.
+    whether a tokenizer is of that kind. Long words, such as a text without
+    spaces, are encoded anew each time, which bounds the memory by bytes.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -67,7 +68,10 @@ class WordEncoder(dict):
         else:
             known = self._letters(text)
             ids = little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids if known is None else known)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
 
@@ -84,8 +88,6 @@ class TextEncoder:
         # A special token's own text is found before lower-casing, so such texts take the long way.
         if self.words is None or b"<|" in text:
             return little_endian(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
         return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
