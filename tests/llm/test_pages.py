@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
@@ -112,3 +114,31 @@ def test_nearest_vectors_match_a_full_search(spark):
         assert [r["vec_id"] for r in mine] == list(want) and np.allclose([r["score"] for r in mine], scores[want])
     assert {r["query_id"] for r in got} == set(range(0, 92, 10))
     assert nearest.nearest_vectors(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_a_page_of_very_many_blocks_takes_little_memory(labeller):
+    pages = ["<p>one two</p>" * 20_000, *["<p>Some words.</p><p>More of them.</p>"] * 127]
+    vectors = block_labeller.block_vectors([page_blocks(html) for html in pages])
+    tracemalloc.start()
+    labels = labeller.label(vectors)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in labels] == [20_000, *[2] * 127] and most < 50e6
+    apart = [labeller.label([page])[0] for page in (vectors[0][:3000], vectors[1])]
+    assert (labeller.label([vectors[0][:3000], vectors[1]])[0] == apart[0]).all() and (labels[1] == apart[1]).all()
+
+
+def test_archive_files_hold_one_gzip_member_for_each_record(spark, tmp_path):
+    pages = [(i, f"http://a.example/{i}", f"<p>page {i % 3}</p>" * 200, None) for i in range(7)]
+    web_archive.write_archive(spark.createDataFrame(pages, PAGES), f"{tmp_path}/archive")
+    archive = web_archive.read_archive(spark, f"{tmp_path}/archive")
+    web_archive.write_warc_files(archive, f"{tmp_path}/files")
+    found = []
+    for path in (tmp_path / "files").glob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            found.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert sorted(found) == sorted(bytes(r["record"]) for r in web_archive.warc_records(archive).collect())

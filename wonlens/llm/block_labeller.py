@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.layouts import Composer
 from wonlens.llm.page_blocks import Block, page_blocks
 
@@ -25,8 +26,12 @@ PATH, WORD, MEASURES = 64, 16, 6
 INPUTS = PATH + WORD + MEASURES
 HIDDEN = 16
 WORD_VECTORS = np.random.default_rng(1).choice(np.array([-1, 1], np.float32), (4096, WORD))
-#: Pages read by the network together.
-BATCH = 128
+#: Blocks that the network reads together, those that fill up shorter pages counted; about 1 KB each. A longer page is read alone.
+BLOCKS = 1 << 14
+#: Blocks of a page whose gates are computed at once.
+SEGMENT = 1 << 12
+#: Bytes of HTML whose blocks are held together, about.
+PAGES = 1 << 21
 
 
 @lru_cache(maxsize=50_000)
@@ -80,11 +85,12 @@ class Cell:
 
     def read(self, x: np.ndarray, real: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States after each block: pages x blocks x HIDDEN. ``trace`` collects what learning needs."""
-        drive = x @ self.inputs + self.bias
         h = c = np.zeros((len(x), HIDDEN), np.float32)
         out = np.empty((*x.shape[:2], HIDDEN), np.float32)
         for t in range(x.shape[1]):
-            gates = drive[:, t] + h @ self.states
+            if t % SEGMENT == 0:
+                drive = x[:, t : t + SEGMENT] @ self.inputs + self.bias
+            gates = drive[:, t % SEGMENT] + h @ self.states
             take, keep, show = (_sigmoid(gates[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
             new = np.tanh(gates[:, 3 * HIDDEN :])
             on = real[:, t, None]
@@ -132,21 +138,26 @@ class Labeller:
     weights: np.ndarray  # both cells' states, then the block's own vector
     bias: np.ndarray
 
-    def chances(self, x: np.ndarray, real: np.ndarray, traces: tuple[list, list] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        first = self.forward.read(x, real, traces and traces[0])
-        last = self.backward.read(x[:, ::-1], real[:, ::-1], traces and traces[1])[:, ::-1]
+    def chances(self, x: np.ndarray, real: np.ndarray, traces: tuple[list, list]) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's probability to belong to the article, and what it was computed from. ``traces`` collects what learning needs."""
+        first = self.forward.read(x, real, traces[0])
+        last = self.backward.read(x[:, ::-1], real[:, ::-1], traces[1])[:, ::-1]
         seen = np.concatenate([first, last, x], axis=2)
         return _sigmoid(seen @ self.weights + self.bias), seen
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page, whether each block belongs to the article. Pages of like length are read together."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), BATCH):
-            these = order[at : at + BATCH]
-            chances, _ = self.chances(*_padded([pages[i] for i in these]))
-            for i, row in zip(these, chances, strict=True):
-                out[i] = row[: len(pages[i])] > 0.5
+        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]), reverse=True)
+        while order:
+            count = max(1, BLOCKS // len(pages[order[0]]))
+            these, order = order[:count], order[count:]
+            x, real = _padded([pages[i] for i in these]) if len(these) > 1 else (pages[these[0]][None], np.ones((1, len(pages[these[0]])), bool))
+            odds = self.forward.read(x, real) @ self.weights[:HIDDEN]
+            odds += self.backward.read(x[:, ::-1], real[:, ::-1])[:, ::-1] @ self.weights[HIDDEN : 2 * HIDDEN]
+            odds += x @ self.weights[2 * HIDDEN :] + self.bias
+            for i, row in zip(these, odds, strict=True):
+                out[i] = row[: len(pages[i])] > 0
         return out
 
 
@@ -195,12 +206,10 @@ def main_text(pages: DataFrame, labeller: Labeller | None = None) -> DataFrame:
     labeller = labeller or train_labeller()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 8 * BATCH):
-                batch = whole.slice(at, 8 * BATCH)
-                found = [page_blocks(html) for html in batch.column(2).to_pylist()]
-                labels = labeller.label(block_vectors(found))
-                texts = ["\n".join(b.text for b, main in zip(blocks, label, strict=True) if main) for blocks, label in zip(found, labels, strict=True)]
-                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
+        for batch in text_slices(batches, "html", PAGES):
+            found = [page_blocks(html) for html in batch.column(2).to_pylist()]
+            labels = labeller.label(block_vectors(found))
+            texts = ["\n".join(b.text for b, main in zip(blocks, label, strict=True) if main) for blocks, label in zip(found, labels, strict=True)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -8,9 +8,14 @@ original records byte by byte.
 
 from __future__ import annotations
 
+import gzip
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wonlens.llm.batches import text_slices
 from wonlens.llm.storage import stored
 
 #: Shorter payloads are always full responses: a revisit record would save next to nothing.
@@ -110,7 +115,15 @@ def warc_records(archive: DataFrame) -> DataFrame:
 
 
 def write_warc_files(archive: DataFrame, path: str) -> None:
-    """Write the records as gzip-compressed WARC files, one per task."""
-    record = F.col("record")
-    without_end = F.substring(record, F.lit(1), F.octet_length(record) - 4)
-    warc_records(archive).select(without_end.cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    """Write the records as WARC files, one per task, each record compressed by gzip on its own, as readers of such files expect."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            members = [gzip.compress(record, mtime=0) for record in batch.column(0).to_pylist()]
+            # A member ends with its content's length, whose last byte is zero below 16 MB. The writer puts that byte after each row;
+            # after a longer record it is padding, which gzip allows.
+            yield pa.record_batch([pa.array([m.removesuffix(b"\0") for m in members], pa.binary())], ["member"])
+
+    members = warc_records(archive).select("record").mapInArrow(compress, "member binary")
+    # The text writer copies a string's bytes as they are, whatever they hold.
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
