@@ -8,6 +8,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from wonlens.sources import csv_files
 from wonlens.sources.tables import sale_csv_files
@@ -189,3 +190,19 @@ def test_empty_lines_before_the_header_are_ignored(spark, start):
     checked = csv_files.csv_file_check(files).first()
     assert (checked["verdict"], checked["data_lines"]) == ("ok", 1)
     assert csv_files.csv_schema_check(files).first()["columns"] == HEADER.split(",")
+
+
+def test_a_zero_byte_file_beside_good_ones_is_rejected_by_name(spark, tmp_path):
+    for name, content in {"good 1.csv": CASES["ok.csv"], "good%2.csv": CASES["quoted.csv"], "no bytes.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    verdicts = {os.path.basename(r["file_name"]): r["verdict"] for r in csv_files.csv_file_check(csv_files.read_csv_files(spark, str(tmp_path))).collect()}
+    assert verdicts == {"good 1.csv": "ok", "good%2.csv": "ok", "no bytes.csv": "empty_file"}
+    with pytest.raises(ValueError, match="empty_file"):
+        csv_files.load_sales_csv(spark, str(tmp_path))
+    assert csv_files.load_sales_csv(spark, str(tmp_path), strict=False).count() == 2
+
+
+def test_fields_are_those_of_the_csv_module(spark):
+    lines = ['a,"b"c,d', '"a""b",,"c,d"', '"",x,"y"z"w",', '"a, b" , c', 'a"b,"c"', "plain,,"]
+    got = spark.createDataFrame([(line,) for line in lines], "line string").select(csv_files.split_fields(F.col("line"))).collect()
+    assert [r[0] for r in got] == [next(csv.reader([line])) for line in lines]

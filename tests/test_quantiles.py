@@ -63,24 +63,23 @@ def test_approx_quantiles_are_within_the_rank_error(spark):
         assert ranks.size and min(abs(ranks - p * (n - 1))) <= 0.001 * n
 
 
-def test_wide_brackets_are_narrowed_and_stay_exact(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 50)
-    monkeypatch.setattr(quantiles, "NARROWING_BINS", 16)
+def test_many_targets_over_many_values_in_groups_and_columns(spark):
+    """Brackets far narrower than the groups, some of them overlapping; a null group and a column with nulls."""
     rng = np.random.default_rng(5)
-    values = [float(v) for v in rng.normal(100, 30, 20000).round(2)] + [42.0] * 3000
-    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g int")
-    calls = []
-    real = quantiles._narrow
-
-    def spy(*args):
-        out = real(*args)
-        calls.append([(b[-2], b[-1]) for b in out])
-        return out
-
-    monkeypatch.setattr(quantiles, "_narrow", spy)
-    got = quantiles.exact_quantiles(df, ["x"], [0.05, 0.5, 0.95], group_by=["g"], accuracy=100).collect()
-    for r in got:
-        vals = [v for i, v in enumerate(values) if i % 2 == r["g"]]
-        assert r["value"] == pytest.approx(_numpy_quantile(vals, r["p"]), rel=1e-12)
-    assert calls and all(hi - lo < 20 for lo, hi in calls[0])
-    assert len(calls) == 1
+    x = [*rng.normal(100, 30, 59_000).round(2), *[42.0] * 5000, *[-0.0, 0.0, 1e300, -1e300] * 250]
+    rows = [(float(v), None if i % 7 == 0 else int(v * 10) if abs(v) < 1e9 else 3, ("a", "b", None)[i % 3]) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "x double, y int, g string").repartition(6)
+    probs = [0.0, 0.05, 0.0501, 0.25, 0.5, 0.95, 1.0]
+    for group_by in ([], ["g"]):
+        got = quantiles.exact_quantiles(df, ["x", "y"], probs, group_by=group_by).collect()
+        assert len(got) == len(probs) * 2 * (3 if group_by else 1)
+        for r in got:
+            column = 0 if r["column_name"] == "x" else 1
+            values = [row[column] for row in rows if row[column] is not None and (not group_by or row[2] == r["g"])]
+            assert r["n"] == len(values) and r["value"] == pytest.approx(_numpy_quantile(values, r["p"]), rel=1e-12)
+
+
+def test_rows_are_not_multiplied_by_targets(spark):
+    """Each row counts once, however many quantiles are asked for; only the list of results is unfolded."""
+    plan = quantiles.exact_quantiles(spark.range(1000), ["id"], [0.1, 0.5, 0.9])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Generate") == 1

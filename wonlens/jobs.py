@@ -163,7 +163,7 @@ def group_sales_csv(
     """
     files = sale_csv_files(spark, folder)
     if lower is not None and upper is not None:
-        rows = csv_files.sale_csv_rows(files)
+        rows = csv_files.sale_csv_rows(csv_files.dealt_out(files))
     else:
         rows = writers.load_landed_files(spark, files, dest)
         b = cleaning.iqr_bounds(rows)
@@ -344,7 +344,7 @@ def csv_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    checked = csv_files.check_files(sale_csv_files(spark, folder))
+    checked = csv_files.check_files(csv_files.dealt_out(sale_csv_files(spark, folder)))
     return checked.groupBy("verdict").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("data_lines").cast("bigint").alias("data_lines"),

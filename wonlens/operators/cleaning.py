@@ -98,23 +98,21 @@ def clean_sales(df: DataFrame, column: str = "amount") -> tuple[DataFrame, IQRBo
     return fill_missing_keys(iqr_filter(df, bounds.lower, bounds.upper, column)), bounds
 
 
-def removal_audit(df: DataFrame, bounds: IQRBounds, column: str = "amount") -> DataFrame:
-    """One row accounting for every dropped row: missing amounts apart from outliers."""
+def audit_metrics(df: DataFrame, bounds: IQRBounds, column: str = "amount") -> list[Column]:
+    """Aggregates that account for every row; a plan can also observe them in passing."""
     valid = is_valid(df, column)
     inside = within(df, bounds.lower, bounds.upper, column)
-    return df.agg(
+    return [
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(inside).alias("rows_after"),
         F.count_if(~valid).alias("missing_removed"),
         F.count_if(valid & ~inside).alias("outlier_removed"),
-    ).select(
-        "rows_before",
-        "rows_after",
-        "missing_removed",
-        "outlier_removed",
-        F.lit(bounds.lower).alias("lower"),
-        F.lit(bounds.upper).alias("upper"),
-    )
+    ]
+
+
+def removal_audit(df: DataFrame, bounds: IQRBounds, column: str = "amount") -> DataFrame:
+    """One row accounting for every dropped row: missing amounts apart from outliers."""
+    return df.agg(*audit_metrics(df, bounds, column)).select("*", F.lit(bounds.lower).alias("lower"), F.lit(bounds.upper).alias("upper"))
 
 
 def category_bounds(df: DataFrame, group: str = "category", column: str = "amount") -> DataFrame:

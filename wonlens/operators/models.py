@@ -25,6 +25,8 @@ CATEGORICAL_FEATURES = ["region", "category", "payment_method", "customer_gender
 LABEL = "amount"
 SEED = 42
 MIN_ROWS = 100
+#: Training rows in a partition, about; some 30 MB, and as much again for their features.
+ROWS_PER_TASK = 200_000
 
 
 def split_rows(cleaned: DataFrame, test_fraction: float = 0.2, seed: int = SEED, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -110,11 +112,10 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
     """
     train = split.where(F.col("split") == "train").select(*SALE_COLUMN_NAMES)
     test = split.where(F.col("split") == "test").select(*SALE_COLUMN_NAMES)
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    train = train.repartition(cores, *SALE_COLUMN_NAMES).sortWithinPartitions(*SALE_COLUMN_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    parts = -(-sizes.get("train", 0) // ROWS_PER_TASK) or 1
+    train = train.repartition(parts, *SALE_COLUMN_NAMES).sortWithinPartitions(*SALE_COLUMN_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = split.groupBy("split").count().collect()
-        sizes = {r["split"]: r["count"] for r in counts}
         prep = feature_prep().fit(train)
         features = prep.transform(train).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
         out = TrainedModels(train_rows=sizes.get("train", 0), test_rows=sizes.get("test", 0))

@@ -2,14 +2,11 @@
 
 Spark's exact ``percentile`` aggregate buffers every value of a group in one
 task, which does not survive a group holding a third of a very large table.
-``exact_quantiles`` instead brackets each target rank with a mergeable
-``percentile_approx`` sketch, then counts the rows below each bracket and
-ranks only the few distinct values inside it. Both passes are partial
-aggregations, so a hot group costs no more shuffle than a cold one. A bracket
-that misses its rank (the sketch's guarantee failing) is redone over the
-whole group, so the result is always exact. For groups so large that even a
-bracket would hold millions of rows, histogram rounds over the bracket narrow
-it first, so the final ranking stays small in every task.
+``exact_quantiles`` instead takes two passes with partial aggregation. The
+first is a mergeable ``percentile_approx`` sketch, which puts a narrow bracket
+around each wanted rank. The second counts each row once: under its value where
+it lies in a bracket, else under the gap between two brackets. Running totals
+of these counts give the exact ranks. The path is the same for every size.
 
 Quantiles use linear interpolation at position ``h = (n - 1) p`` of the
 sorted values, counted from 0.
@@ -17,20 +14,14 @@ sorted values, counted from 0.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Default relative rank error of the bracketing sketch (1 / accuracy).
 DEFAULT_ACCURACY = 10_000
-# Most rows a bracket may hold when its values are ranked in one task; larger
-# brackets (groups of billions of rows) are first narrowed with histograms.
-MAX_BRACKET_ROWS = 2_000_000
-# Bins of one narrowing round.
-NARROWING_BINS = 4096
 
 
 def valid_double(df: DataFrame, column: str) -> Column:
@@ -58,13 +49,6 @@ def long_values(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] =
     return out.where(F.col("x").isNotNull())
 
 
-def _null_safe_on(left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for a, b in zip(left_keys, right_keys):
-        cond = cond & F.col(a).eqNullSafe(F.col(b))
-    return cond
-
-
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -95,181 +79,62 @@ def exact_quantiles(
 
     Returns one row per ``(*group_by, column_name, p)`` with columns
     ``n`` (valid values) and ``value``. Null and NaN values are left out; a
-    group and column without any valid value has no row. The result is small
-    (groups x columns x probabilities) and is returned as a local DataFrame.
+    group and column without any valid value has no row.
     """
-    spark = df.sparkSession
-    group_by = list(group_by)
-    probabilities = [float(p) for p in probabilities]
-    keys = group_by + ["column_name"]
-    long = long_values(df, columns, group_by)
-    key_fields = [long.schema[k] for k in keys]
-
-    delta = 3.0 / accuracy
-    probe = []
-    for p in probabilities:
-        probe += [max(0.0, p - delta), min(1.0, p + delta)]
-    sketch = long.groupBy(*keys).agg(
-        F.count("x").alias("n"), F.percentile_approx("x", probe, accuracy).alias("approx")
+    probabilities = sorted({float(p) for p in probabilities})
+    keys = [f"k{i}" for i in range(len(group_by))]
+    rows = df.select(
+        *[F.col(g).alias(k) for g, k in zip(group_by, keys)], *[valid_double(df, c).alias(f"x{i}") for i, c in enumerate(columns)]
     )
-    brackets = []
-    for row in sketch.collect():
-        n = int(row["n"])
-        # A bracket reaches at least two ranks to each side; where the sketch cannot promise that, it takes all values.
-        sure = n * delta >= 6
-        for t, p in enumerate(probabilities):
-            h = (n - 1) * p
-            j = int(math.floor(h))
-            ends = (float(row["approx"][2 * t]), float(row["approx"][2 * t + 1])) if sure else (-math.inf, math.inf)
-            # A whole position needs no upper neighbour.
-            brackets.append(tuple(row[k] for k in keys) + (t, p, n, j, min(math.ceil(h), n - 1), h - j) + ends)
-
-    brackets = _narrow(spark, long, keys, key_fields, brackets, accuracy)
-    values = _select_ranks(spark, long, keys, key_fields, brackets)
-    missed = [b for b in brackets if values.get(_target_id(b, len(keys))) is None]
-    if missed:
-        widened = [b[:-2] + (-math.inf, math.inf) for b in missed]
-        values.update(_select_ranks(spark, long, keys, key_fields, widened))
-
-    out_rows = []
-    for b in brackets:
-        picked = values[_target_id(b, len(keys))]
-        xj, xj2 = picked
-        frac = b[len(keys) + 5]
-        value = xj if xj == xj2 else xj + (xj2 - xj) * frac
-        out_rows.append(tuple(b[: len(keys)]) + (b[len(keys) + 1], b[len(keys) + 2], value))
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("p", T.DoubleType(), False),
-            T.StructField("n", T.LongType(), False),
-            T.StructField("value", T.DoubleType(), True),
-        ]
-    )
-    return spark.createDataFrame(out_rows, schema)
-
-
-def _target_id(bracket: tuple, nkeys: int) -> tuple:
-    return tuple(bracket[: nkeys + 1])
-
 
-def _bracket_table(spark: SparkSession, keys: list[str], key_fields: list, brackets: list[tuple]) -> DataFrame:
-    renamed = [f"_k{i}" for i in range(len(keys))]
-    schema = T.StructType(
-        [T.StructField(r, f.dataType, True) for r, f in zip(renamed, key_fields)]
-        + [
-            T.StructField("t", T.IntegerType(), False),
-            T.StructField("p", T.DoubleType(), False),
-            T.StructField("n", T.LongType(), False),
-            T.StructField("j", T.LongType(), False),
-            T.StructField("j2", T.LongType(), False),
-            T.StructField("frac", T.DoubleType(), False),
-            T.StructField("lo", T.DoubleType(), False),
-            T.StructField("hi", T.DoubleType(), False),
-        ]
+    # Three times the sketch's error to each side; as fractions of the group.
+    reach = 3.0 / accuracy
+    probes = [min(1.0, max(0.0, p + side)) for p in probabilities for side in (-reach, reach)]
+    sketch = rows.groupBy(*keys).agg(
+        *[F.count(f"x{i}").alias(f"n{i}") for i in range(len(columns))],
+        *[F.percentile_approx(f"x{i}", probes, accuracy).alias(f"q{i}") for i in range(len(columns))],
     )
-    return spark.createDataFrame(brackets, schema)
-
-
-def _narrow(
-    spark: SparkSession, long: DataFrame, keys: list[str], key_fields: list, brackets: list[tuple], accuracy: int
-) -> list[tuple]:
-    """Shrink brackets that may hold more than MAX_BRACKET_ROWS rows.
-
-    Each round counts, per bracket, the rows below it and the rows in each of
-    NARROWING_BINS equal-width bins of it (one scan, partial aggregation), then
-    keeps only the bins around the target positions. Small groups skip this.
-    """
-    nk = len(keys)
-    renamed = [f"_k{i}" for i in range(nk)]
-    out = {b[: nk + 1]: b for b in brackets}
-    # Rows a bracket may hold: the sketch's bound at first, then the rows counted in its kept bins.
-    held = {tid: b[nk + 2] * 8.0 / accuracy for tid, b in out.items()}
-    while True:
-        wide = [b for tid, b in out.items() if held[tid] > MAX_BRACKET_ROWS and b[-1] > b[-2]]
-        if not wide:
-            break
-        table = _bracket_table(spark, keys, key_fields, wide)
-        width = (F.col("hi") - F.col("lo")) / NARROWING_BINS
-        binned = (
-            long.join(table, _null_safe_on(keys, renamed))
-            .where(F.col("x") <= F.col("hi"))
-            .select(
-                *renamed,
-                "t",
-                F.when(F.col("x") < F.col("lo"), F.lit(-1))
-                .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(NARROWING_BINS - 1)))
-                .cast("int")
-                .alias("bin"),
-            )
-            .groupBy(*renamed, "t", "bin")
-            .count()
-        )
-        counts: dict = {}
-        for row in binned.collect():
-            counts.setdefault(tuple(row[r] for r in renamed) + (row["t"],), []).append((row["bin"], row["count"]))
-        changed = False
-        for b in wide:
-            tid = b[: nk + 1]
-            j, j2, lo, hi = b[nk + 3], b[nk + 4], b[-2], b[-1]
-            w = (hi - lo) / NARROWING_BINS
-            cum, first, last = 0, None, None
-            bins = sorted(counts.get(tid, []))
-            for bin_no, c in bins:
-                start, cum = cum, cum + c
-                if bin_no >= 0 and first is None and start <= j < cum:
-                    first = bin_no
-                if bin_no >= 0 and start <= j2 < cum:
-                    last = bin_no
-            if first is None or last is None:
-                held[tid] = 0
-                continue
-            held[tid] = sum(c for bin_no, c in bins if first - 1 <= bin_no <= last + 1)
-            # One spare bin on each side absorbs rounding at the bin edges.
-            new_lo = max(lo, lo + (first - 1) * w)
-            new_hi = min(hi, lo + (last + 2) * w)
-            if (new_lo, new_hi) != (lo, hi):
-                out[tid] = b[:-2] + (new_lo, new_hi)
-                changed = True
-        if not changed:
-            break
-    return [out[b[: nk + 1]] for b in brackets]
-
+    if keys:
+        found = sketch.select(*[F.col(k).alias(f"of_{k}") for k in keys], *sketch.columns[len(keys) :])
+        same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+        rows, one = rows.join(found, same), None
+    else:
+        one = sketch.first()
 
-def _select_ranks(
-    spark: SparkSession, long: DataFrame, keys: list[str], key_fields: list, brackets: list[tuple]
-) -> dict:
-    """Values at positions j and j2 of each bracket, or None when the bracket misses."""
-    if not brackets:
-        return {}
-    renamed = [f"_k{i}" for i in range(len(keys))]
-    table = _bracket_table(spark, keys, key_fields, brackets)
-    # Rows above the bracket are dropped; rows below it are counted under a null value.
-    cells = (
-        long.join(table, _null_safe_on(keys, renamed))
-        .where(F.col("x") <= F.col("hi"))
-        .select(
-            *[F.col(r).alias(k) for r, k in zip(renamed, keys)],
-            "t",
-            "j",
-            "j2",
-            F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v"),
-        )
-        .groupBy(*keys, "t", "j", "j2", "v")
-        .count()
-    )
-    w = Window.partitionBy(*keys, "t").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    def cell(i: int) -> Column:
+        """Where a value counts: gap number, and the value itself if it lies in a bracket."""
+        x = F.col(f"x{i}")
+        n = F.lit(one[f"n{i}"]) if one else F.col(f"n{i}")
+        ends = F.array(*[F.lit(q) for q in one[f"q{i}"] or []]).cast("array<double>") if one else F.col(f"q{i}")
+        # A bracket reaches at least two ranks to each side; where the sketch cannot promise that, it takes all values.
+        sure = n * F.lit(reach) >= 6
+        gap, inside = F.lit(0), F.lit(False)
+        for t in range(len(probabilities)):
+            low, high = F.get(ends, F.lit(2 * t)), F.get(ends, F.lit(2 * t + 1))
+            gap = gap + F.when(sure & (x > high), 1).otherwise(0)
+            inside = inside | ~sure | ((x >= low) & (x <= high))
+        return F.struct(F.lit(i).alias("c"), n.alias("n"), gap.alias("gap"), F.when(inside, x).alias("v"), x.isNotNull().alias("valid"))
+
+    cells = rows.select(*keys, cell(0).alias("cell")) if len(columns) == 1 else rows.select(*keys, F.explode(F.array(*map(cell, range(len(columns))))).alias("cell"))
+    cells = cells.select(*keys, "cell.*").where("valid").groupBy(*keys, "c", "n", "gap", "v").count()
+    # A gap's rows lie below the bracket that follows it. The running total streams over sorted rows and holds none of them.
+    up_to = Window.partitionBy(*keys, "c").orderBy("gap", F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cells.withColumn("end", F.sum("count").over(up_to)).withColumn("start", F.col("end") - F.col("count"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("start") <= position) & (position < F.col("end")), F.col("v")))
+
+    places = [(F.col("n") - 1) * F.lit(p) for p in probabilities]
+    picked = ranked.groupBy(*keys, "c", "n").agg(
+        *[at(F.floor(h)).alias(f"a{t}") for t, h in enumerate(places)], *[at(F.ceil(h)).alias(f"b{t}") for t, h in enumerate(places)]
     )
-    ranked = cells.withColumn("end", F.sum("count").over(w)).withColumn("start", F.col("end") - F.col("count"))
 
-    def at(pos: str) -> Column:
-        hit = F.col("v").isNotNull() & (F.col("start") <= F.col(pos)) & (F.col(pos) < F.col("end"))
-        return F.max(F.when(hit, F.col("v")))
+    def value(t: int) -> Column:
+        a, b = F.col(f"a{t}"), F.col(f"b{t}")
+        missed = F.raise_error(F.lit("a rank lies outside its bracket")).cast("double")
+        return F.when(a.isNull() | b.isNull(), missed).when(a == b, a).otherwise(a + (b - a) * (places[t] - F.floor(places[t])))
 
-    picked = ranked.groupBy(*keys, "t").agg(at("j").alias("xj"), at("j2").alias("xj2"))
-    found = {}
-    for row in picked.collect():
-        if row["xj"] is not None and row["xj2"] is not None:
-            found[tuple(row[k] for k in keys) + (row["t"],)] = (row["xj"], row["xj2"])
-    return found
+    names = F.array(*[F.lit(c) for c in columns])
+    values = F.array(*[F.struct(F.lit(p).alias("p"), value(t).alias("value")) for t, p in enumerate(probabilities)])
+    out = picked.select(*[F.col(k).alias(g) for g, k in zip(group_by, keys)], F.get(names, "c").alias("column_name"), "n", F.explode(values).alias("q"))
+    return out.select(*group_by, "column_name", "q.p", "n", "q.value")
