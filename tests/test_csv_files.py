@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wonlens.sources import csv_files
+from wonlens.sources.single_csv import load_single_csv
 from wonlens.sources.tables import sale_csv_files
 
 HEADER = "order_id,order_date,region,category,product_name,quantity,unit_price,payment_method,customer_age,customer_gender,amount"
@@ -206,3 +207,28 @@ def test_fields_are_those_of_the_csv_module(spark):
     lines = ['a,"b"c,d', '"a""b",,"c,d"', '"",x,"y"z"w",', '"a, b" , c', 'a"b,"c"', "plain,,"]
     got = spark.createDataFrame([(line,) for line in lines], "line string").select(csv_files.split_fields(F.col("line"))).collect()
     assert [r[0] for r in got] == [next(csv.reader([line])) for line in lines]
+
+
+@pytest.mark.parametrize("split_bytes", ["64", "700", "1000000"])
+def test_fields_with_line_ends_load_in_parallel(spark, tmp_path, split_bytes):
+    """Records of up to several splits, whatever the size of the splits."""
+    names = ["컵", "two\nlines", 'a "quoted"\n\n\r\nword,\n', "\n" * 5, 'x"', "long\n" * 200, " 'plain' ", '"'] * 5
+    path = tmp_path / "sales.csv"
+    with open(path, "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator="\r\n")
+        writer.writerow(["order_id", "product_name", "region", "category", "amount"])
+        writer.writerows([i, name, "서울", "", i / 2] for i, name in enumerate(names))
+    keys = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in keys}
+    try:
+        for key, value in keys.items():
+            spark.conf.set(key, value)
+        rows = load_single_csv(spark, str(path), line_ends=True).collect()
+        path.write_text(path.read_text(encoding="utf-8") + '9,"never closed\nat all', encoding="utf-8")
+        with pytest.raises(ValueError, match="inside a quoted field"):
+            load_single_csv(spark, str(path), line_ends=True)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r["order_id"]: (r["product_name"], r["region"], r["category"], r["amount"]) for r in rows} == {i: (n, "서울", None, i / 2) for i, n in enumerate(names)}
+    assert len(rows) == len(names)

@@ -1,37 +1,125 @@
 """One CSV file of any size, read by as many tasks as it has splits.
 
 Landed files are judged as whole rows (see ``csv_files``). A file too large for
-that is read line by line instead, with the same rules and verdicts, on the
-condition that no field holds a line end.
+that is read line by line instead, with the same rules and verdicts.
+
+Where fields may hold line ends, a split can begin in the middle of a record.
+Whether it does follows from the number of quotes before it: within a quoted
+field that number is odd. So a first pass counts the quotes of each split, and a
+second joins lines to records, each split knowing how it begins. Only the
+records that cross a split are put together from pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wonlens.schema import REQUIRED_CSV_COLUMNS, SALE_COLUMNS
+from wonlens.session import new_output_dir
 from wonlens.sources.csv_files import is_number, split_fields, typed
 
+#: What a text is to its record: the continuation of one that began in an earlier split, all of it, or a beginning that later splits continue.
+CONTINUED, WHOLE, BEGUN = 0, 1, 2
+#: Bytes of records handed on together.
+RECORD_BYTES = 4 << 20
 
-def load_single_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed sale rows of the CSV file at ``path``, one per data line, in no set order.
 
-    One pass checks all lines first. OSError if the file is absent, ValueError
-    naming the problem if it has no data line, is not UTF-8, lacks a required
-    column, or has a line of another width or an amount that is not a number.
-    """
+def _text(spark: SparkSession, path: str) -> DataFrame:
     try:
-        text = spark.read.option("lineSep", "\n").text(path)
+        return spark.read.option("lineSep", "\n").text(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             raise OSError(f"no such file: {path}") from exc
         raise
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(split, number, value): the records of the CSV file at ``path``, whose quoted fields may hold line ends.
+
+    ``split`` and ``number`` give their order. Quotes stand only around fields and doubled
+    within them. ValueError if the file ends inside a quoted field. The records
+    are written once and read back, so later passes need not join lines again.
+    """
+    lines = _text(spark, path).select("value", F.col("_metadata.file_block_start").alias("split"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    counted = sorted(lines.groupBy("split").agg(F.sum(quotes)).collect())  # one row per split
+    inside, total = {}, 0
+    for split, count in counted:
+        inside[split] = total % 2 == 1
+        total += count
+    if total % 2:
+        raise ValueError(f"{path}: malformed: the file ends inside a quoted field")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, size, held = [], 0, []
+        split, number, quoted, continued = None, 0, False, False
+
+        def close(role: int) -> None:
+            nonlocal held, number, size
+            text = b"\n".join(held)
+            out.append((split, number, CONTINUED if continued else role, text))
+            held, number, size = [], number + 1, size + len(text)
+
+        def ready() -> pa.RecordBatch:
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], ["split", "number", "role", "value"])
+
+        for batch in batches:
+            for line, start in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if start != split:
+                    if held:
+                        close(BEGUN)
+                    split, number, quoted = start, 0, inside[start]
+                    continued = quoted
+                held.append(line)
+                quoted ^= line.count(b'"') % 2 == 1
+                if not quoted:
+                    close(WHOLE)
+                    continued = False
+                if size > RECORD_BYTES:
+                    yield ready()
+                    out, size = [], 0
+        if held:
+            close(BEGUN)
+        if out:
+            yield ready()
+
+    joined = lines.mapInArrow(join, "split long, number long, role int, value binary")
+    folder = new_output_dir(spark, "csv_records")
+    joined.withColumn("value", F.col("value").cast("string")).write.parquet(folder)
+    records = spark.read.schema("split long, number long, role int, value string").parquet(folder)
+
+    # At most two pieces a split. Each beginning starts a record; continuations belong to the one before.
+    pieces = records.where(F.col("role") != WHOLE)
+    record = F.count_if(F.col("role") == BEGUN).over(Window.orderBy("split", "number"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "number", "value")))
+    crossing = pieces.withColumn("record", record).groupBy("record").agg(parts.alias("parts"))
+    crossing = crossing.select(F.get("parts", F.lit(0))["split"].alias("split"), F.get("parts", F.lit(0))["number"].alias("number"), F.array_join("parts.value", "\n").alias("value"))
+    return records.where(F.col("role") == WHOLE).select("split", "number", "value").unionByName(crossing)
+
+
+def load_single_csv(spark: SparkSession, path: str, line_ends: bool = False) -> DataFrame:
+    """Typed sale rows of the CSV file at ``path``, one per record, in no set order.
+
+    With ``line_ends`` quoted fields may hold line ends; without, each line is a
+    record, which saves a pass. One pass checks all records first. OSError if the file is absent, ValueError
+    naming the problem if it has no data line, is not UTF-8, lacks a required
+    column, ends inside a quoted field, or has a record of another width or an amount that is not a number.
+    """
+    text = csv_records(spark, path) if line_ends else _text(spark, path)
     # UTF-8 is checked on the bytes as read, since string functions put other characters in place of invalid ones.
-    lines = text.select(F.is_valid_utf8("value").alias("valid"), F.regexp_replace("value", "\r\\z", "").alias("line")).where("line != ''")
-    # Spark lists the splits of a file in order, so the first line is the file's.
-    first = lines.select("line", split_fields(F.regexp_replace("line", "^\\ufeff", "")).alias("names")).first()
+    lines = text.withColumns({"valid": F.is_valid_utf8("value"), "line": F.regexp_replace("value", "\r\\z", "")}).where("line != ''")
+    # Spark lists the splits of a file in order, so the first line is the file's; written records may come in another order.
+    first = lines.orderBy("split", "number") if line_ends else lines
+    return _checked_rows(lines, first.select("line", split_fields(F.regexp_replace("line", "^\\ufeff", "")).alias("names")).first(), path)
+
+
+def _checked_rows(lines: DataFrame, first: Row | None, path: str) -> DataFrame:
     if first is None:
         raise ValueError(f"{path}: empty_file: no line")
     names = first["names"]
