@@ -103,3 +103,20 @@ def test_prep_description(trained, spark):
     rows = {r["feature"]: r for r in models.describe_prep(prep, spark).collect()}
     assert rows["quantity"]["kind"] == "numeric" and rows["region"]["levels"] >= 9
     assert math.isfinite(rows["unit_price"]["scale_std"])
+
+
+def test_a_second_scoring_call_trains_nothing(spark, spring, tmp_path, monkeypatch):
+    split = models.split_rows(spring.where("amount IS NOT NULL"))
+    monkeypatch.setattr(models, "boosted_estimator", lambda *args: models.GBTRegressor(featuresCol="features", labelCol=models.LABEL, maxIter=2, seed=1))
+    first = models.best_model(split, str(tmp_path))
+    train = models.train_models
+
+    def untrained(split):
+        raise RuntimeError("trained again")
+
+    monkeypatch.setattr(models, "train_models", untrained)
+    second = models.best_model(split.repartition(5), str(tmp_path))
+    assert models.prediction_mismatches(first, second, spring) == (300, 0)
+    with pytest.raises(RuntimeError, match="trained again"):  # other rows need another model
+        models.best_model(split.where("order_id > 1"), str(tmp_path))
+    monkeypatch.setattr(models, "train_models", train)

@@ -14,6 +14,7 @@ from wonlens.operators import aggregates, audit, charts, checks, cleaning, deman
 from wonlens.plans import analysis_run, outlier_report, repair, writers
 from wonlens.plans.sql_route import group_sales_sql as sql_route
 from wonlens.schema import CATEGORICAL_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS
+from wonlens.session import shared_dir
 from wonlens.sources import csv_files
 from wonlens.sources.single_csv import load_single_csv
 from wonlens.sources.tables import pending_orders, sale_csv_files, sale_records
@@ -403,9 +404,10 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return models.comparison_frame(_trained(spark, folder)[1], spark)
 
 
-def batch_predict(spark: SparkSession, folder: str) -> DataFrame:
-    trained = _trained(spark, folder)[1]
-    return models.predict(trained.models[trained.best], pending_orders(spark, folder))
+def batch_predict(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Price the pending orders. The model is trained once for the same sales and kept under ``store``."""
+    model = models.best_model(models.split_rows(_cleaned(spark, folder)), store or f"{shared_dir(spark)}/models")
+    return models.predict(model, pending_orders(spark, folder))
 
 
 def model_roundtrip(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -8,9 +8,12 @@ never seen in training), so a saved model carries its preparation with it.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -131,6 +134,34 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
         train.unpersist()
 
 
+def training_digest(split: DataFrame) -> str:
+    """SHA-256 over all rows of both sides, in any order, and over the settings of every stage."""
+    rows = split.agg(F.count("*"), F.sum(F.xxhash64("split", *SALE_COLUMN_NAMES).cast("decimal(38,0)"))).first()
+    stages = [*feature_prep().getStages(), linear_estimator(), boosted_estimator()]
+    settings = [(type(s).__name__, sorted((p.name, str(v).replace(s.uid, "")) for p, v in s.extractParamMap().items())) for s in stages]
+    return hashlib.sha256(repr((tuple(rows), settings)).encode()).hexdigest()
+
+
+def best_model(split: DataFrame, store: str) -> PipelineModel:
+    """The better of both models, trained on the first call and read from ``store`` on later ones.
+
+    A saved model is used for the same rows and settings only. The note of where it
+    lies is written last, so a save that broke off is not found.
+    """
+    spark = split.sparkSession
+    folder = f"{store}/{training_digest(split)}"
+    try:
+        return PipelineModel.load(spark.read.schema("path string").parquet(f"{folder}/saved").first()["path"])
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    trained = train_models(split)
+    path = f"{folder}/{trained.best}-{uuid.uuid4().hex[:12]}"
+    trained.models[trained.best].save(path)
+    spark.createDataFrame([(path,)], "path string").write.mode("ignore").parquet(f"{folder}/saved")
+    return trained.models[trained.best]
+
+
 def metrics_frame(trained: TrainedModels, spark) -> DataFrame:
     rows = [(name, trained.train_rows, trained.test_rows, r2, mae) for name, (r2, mae) in trained.metrics.items()]
     return spark.createDataFrame(rows, "model string, train_rows bigint, test_rows bigint, r2 double, mae double")
