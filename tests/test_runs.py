@@ -97,3 +97,13 @@ def test_failed_chart_does_not_stop_the_run(spark, monkeypatch, tmp_path, spring
 
     status = {r["chart"]: r for r in analysis_run.write_charts(spark, cleaned, trends.monthly_sales(cleaned), str(tmp_path)).collect()}
     assert not status["histogram"]["written"] and status["density_curve"]["written"]
+
+
+def test_a_fault_in_the_shared_operators_shows_between_routes(spark, sf001, tmp_path, monkeypatch):
+    real = outlier_report.aggregates.group_sales
+    monkeypatch.setattr(outlier_report.aggregates, "group_sales", lambda rows: real(rows.where("region != '서울'")))
+    monkeypatch.setattr(outlier_report.checks, "verify_results", lambda *args, **more: spark.createDataFrame([("none", True)], "check string, passed boolean"))
+    with pytest.raises(AssertionError, match="differ between routes"):
+        outlier_report.run(spark, sf001, str(tmp_path / "out"))
+    differing = spark.read.parquet(str(tmp_path / "out" / "route_differences")).select("route").distinct().collect()
+    assert {r["route"] for r in differing} == {"file_scan", "sql"}

@@ -1,8 +1,8 @@
 """End-to-end outlier and group report.
 
 Profile the sales, compute exact IQR bounds, total the kept rows per region
-and category three ways (DataFrame operators, daily totals straight from the
-file, and Spark SQL), compare the routes, verify the invariants of the ranked
+and category three ways (DataFrame operators, totals by band of amounts straight
+from the file, and Spark SQL), compare the routes, verify the invariants of the ranked
 result, then write the tables and a one-row summary.
 
 Failure rules: no valid amount or no kept row fails the run; a broken
@@ -24,6 +24,8 @@ from wonlens.schema import CATEGORY_FILLER, NUMERIC_COLUMNS, REGION_FILLER
 from wonlens.sources.tables import sale_records
 
 QUARTILES = (0.25, 0.5, 0.75)
+#: Won in a band of amounts.
+BAND_WIDTH = 100_000
 NUMERIC_SUMMARY_SCHEMA = "column_name string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
 SUMMARY_SCHEMA = (
     "rows_before bigint, rows_after bigint, missing_removed bigint, outlier_removed bigint, lower double, "
@@ -33,15 +35,16 @@ SUMMARY_SCHEMA = (
 
 
 def file_scan_route(spark: SparkSession, folder: str, lower: float, upper: float) -> DataFrame:
-    """Totals straight from the file, added up from those of single days.
+    """Totals straight from the file, added up from those of bands of amounts.
 
     The bounds reach the scan as pushed filters. It shares no step with the
     other routes, so a fault in one of them shows as a difference.
     """
     scan = spark.read.parquet(f"{folder.rstrip('/')}/sale_records.parquet").where(F.col("amount").between(lower, upper))
-    days = scan.groupBy("order_date", "region", "category").agg(F.sum("amount").alias("total"), F.count("amount").alias("count"))
+    band = F.floor(F.col("amount") / BAND_WIDTH)
+    bands = scan.groupBy("region", "category", band).agg(F.sum("amount").alias("total"), F.count("amount").alias("count"))
     labels = [F.ifnull("region", F.lit(REGION_FILLER)).alias("region"), F.ifnull("category", F.lit(CATEGORY_FILLER)).alias("category")]
-    sums = days.groupBy(*labels).agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
+    sums = bands.groupBy(*labels).agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
     return sums.select("region", "category", "total", (F.col("total") / F.col("count")).alias("mean"), "count")
 
 
