@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wonlens.operators import aggregates, audit, charts, checks, cleaning, demand, models, orders, profile, quantiles, reports, spellings, stats, trends
-from wonlens.plans import analysis_run, outlier_report, repair, writers
+from wonlens.operators import (
+    aggregates, audit, charts, checks, cleaning, demand, drift, drivers, models, month_close, orders, products, profile, quantiles, reports, spellings,
+    stats, trends,
+)
+from wonlens.plans import analysis_run, curation, outlier_report, repair, writers
 from wonlens.plans.sql_route import group_sales_sql as sql_route
 from wonlens.schema import CATEGORICAL_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS
 from wonlens.session import shared_dir
 from wonlens.sources import csv_files
 from wonlens.sources.single_csv import load_single_csv
-from wonlens.sources.tables import pending_orders, sale_csv_files, sale_records
+from wonlens.sources.tables import pending_orders, read_table, sale_csv_files, sale_records
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # Rank error allowed by the approximate jobs, as a share of n.
@@ -100,6 +103,10 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return spellings.label_variants(sale_records(spark, folder), CATEGORICAL_COLUMNS)
 
 
+def curated_sales(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    return curation.curated_sales(spark, sale_records(spark, folder), dest)
+
+
 # Profiles and quantiles ---------------------------------------------------
 
 
@@ -239,6 +246,10 @@ def group_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.group_sales_by_product(_cleaned(spark, folder))
 
 
+def product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_classes(_cleaned(spark, folder))
+
+
 def top_categories_per_region(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return aggregates.top_categories_per_region(_groups(spark, folder), k)
 
@@ -278,6 +289,14 @@ def next_month_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.next_month_demand(sale_records(spark, folder))
 
 
+def month_close_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return month_close.month_close_forecast(read_table(spark, folder, "sale_arrivals"))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str, before: int = 2023, after: int = 2024) -> DataFrame:
+    return drivers.revenue_change_drivers(sale_records(spark, folder), before, after)
+
+
 # Statistics ---------------------------------------------------------------
 
 
@@ -410,6 +429,11 @@ def batch_predict(spark: SparkSession, folder: str, store: str | None = None) ->
     return models.predict(model, pending_orders(spark, folder))
 
 
+def scoring_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending orders against the sales that the models learn from, before missing labels are filled."""
+    return drift.scoring_drift(iqr_filter(spark, folder), pending_orders(spark, folder))
+
+
 def model_roundtrip(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     split, trained = _trained(spark, folder)
     path = dest or writers.default_dest(spark, "best_model")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +45,19 @@ def histogram(cleaned: DataFrame, bins: int = 50, column: str = "amount") -> Dat
     )
 
 
+# Kernel expansion of the density curve: cells per bandwidth, and terms kept for each cell.
+CELLS_PER_BANDWIDTH = 4
+TERMS = 16
+
+
 def density_curve(cleaned: DataFrame, points: int = 200, column: str = "amount") -> DataFrame:
     """Gaussian kernel density on an even grid, Scott's bandwidth s * n^(-1/5).
 
-    Identical amounts are merged into (value, weight) first, so the kernel is
-    evaluated once per distinct amount and grid point instead of once per row.
+    A fast Gauss transform: one aggregate sums the first powers of the distance
+    to the centre of each row's cell, a fraction of a bandwidth wide. The
+    kernels of a cell then add up to a polynomial times one kernel at its
+    centre. The cost beyond that aggregate depends on the number of cells,
+    which grows with n^(1/5), and not on the number of distinct amounts.
     """
     spark = cleaned.sparkSession
     x = F.col(column)
@@ -61,12 +70,22 @@ def density_curve(cleaned: DataFrame, points: int = 200, column: str = "amount")
     if not n or s is None or s == 0:
         return grid.select("point", "x", F.lit(None).cast("double").alias("density"))
     h = s * n ** (-0.2)
-    weights = cleaned.where(x.isNotNull()).groupBy(x.alias("a")).agg(F.count(F.lit(1)).alias("w"))
-    # Each distinct amount is expanded over the fixed grid of point indexes.
-    expanded = weights.select("a", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    z = (F.lit(lo) + F.col("point") * F.lit(step) - F.col("a")) / F.lit(h)
-    contrib = expanded.select("point", (F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
-    sums = contrib.groupBy("point").agg(F.sum("k").alias("k"))
+    at = (x - F.lit(lo)) / F.lit(h)
+    placed = cleaned.where(x.isNotNull()).select(F.floor(at * CELLS_PER_BANDWIDTH).alias("cell"), at.alias("at"))
+    centre = (F.col("cell") + 0.5) / CELLS_PER_BANDWIDTH
+    moments = placed.select("cell", (F.col("at") - centre).alias("t")).groupBy("cell").agg(*[F.sum(F.pow("t", F.lit(j))).alias(f"m{j}") for j in range(TERMS)])
+    # exp(-(z - t)^2 / 2) = exp(-z^2 / 2) * sum of He_j(z) t^j / j!, with the Hermite polynomials He_j.
+    hermite = [herme2poly([0] * j + [1]) for j in range(TERMS)]
+    factors = [
+        sum((F.col(f"m{j}") * float(hermite[j][k] / math.factorial(j)) for j in range(k, TERMS) if hermite[j][k]), F.lit(0.0)).alias(f"c{k}")
+        for k in range(TERMS)
+    ]
+    cells = moments.select("cell", *factors).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    cells = cells.withColumn("z", F.col("point") * F.lit(step / h) - centre)
+    total = F.col(f"c{TERMS - 1}")
+    for k in reversed(range(TERMS - 1)):
+        total = total * F.col("z") + F.col(f"c{k}")
+    sums = cells.groupBy("point").agg(F.sum(total * F.exp(-0.5 * F.col("z") * F.col("z"))).alias("k"))
     scale = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
     return grid.join(sums, "point", "left").select(
         "point", "x", (F.coalesce(F.col("k"), F.lit(0.0)) * F.lit(scale)).alias("density")

@@ -134,3 +134,34 @@ def read_late_totals(spark: SparkSession, dest: str) -> DataFrame:
     last = F.max_by(F.struct("count", "total"), "batch_id")
     latest = spark.read.parquet(dest).groupBy(F.col("month").cast("date").alias("month"), "region").agg(last.alias("last"))
     return latest.select("month", "region", "last.count", "last.total")
+
+
+ORDER_MESSAGE_SCHEMA = ", ".join(f"{n} {t}" for n, t in SALE_COLUMNS) + ", version int, cancelled boolean"
+
+
+def order_state_stream(messages: DataFrame, dest: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the highest version of every order from messages that repeat and come in any order.
+
+    Each batch adds one row for each order that it mentions, cancellations
+    included, so that work and memory follow the batch and not all orders ever
+    seen. ``read_current_orders`` reduces them to the current state.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _latest_versions(batch).write.mode("overwrite").parquet(f"{dest}/batch_id={batch_id}")
+
+    return _run(messages.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def _latest_versions(messages: DataFrame) -> DataFrame:
+    """One row per order: its highest version. Should messages of one version differ, the largest values stay."""
+    names = [part.split(" ")[0] for part in ORDER_MESSAGE_SCHEMA.split(", ")]
+    values = ["version", "cancelled", *[c for c in names if c not in ("order_id", "version", "cancelled")]]
+    latest = messages.groupBy("order_id").agg(F.max(F.struct(*values)).alias("latest"))
+    return latest.select("order_id", "latest.*").select(*names)
+
+
+def read_current_orders(spark: SparkSession, dest: str) -> DataFrame:
+    """Every order that is not cancelled, at its highest version so far."""
+    latest = _latest_versions(spark.read.schema(ORDER_MESSAGE_SCHEMA).parquet(dest))
+    return latest.where(~F.col("cancelled")).drop("cancelled").withColumn("amount", F.when(~F.isnan("amount"), F.col("amount")))
