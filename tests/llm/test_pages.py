@@ -102,6 +102,7 @@ def test_nearest_vectors_match_a_full_search(spark):
     draw = np.random.default_rng(0)
     vectors = [[float(x) for x in v] for v in draw.normal(size=(80, 6)).astype("f4")]
     vectors += [vectors[0]] * 12 + [None, [0.0] * 6, [1.0, None, 1.0, 1.0, 1.0, 1.0], [float("nan")] * 6, [1.0]]
+    vectors += [[3.0, 0.0], [1.0, 1.0], [0.0, 1.0], [1.0, 0.0]]  # compared with each other only
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>").repartition(4)
     got = nearest.nearest_vectors(table, F.col("vec_id") % 10 == 0, k=5).orderBy("query_id", "rank").collect()
     usable = np.array(vectors[:92])
@@ -112,7 +113,8 @@ def test_nearest_vectors_match_a_full_search(spark):
         want = np.lexsort((np.arange(92), -scores.round(12)))[:5]
         mine = [r for r in got if r["query_id"] == q]
         assert [r["vec_id"] for r in mine] == list(want) and np.allclose([r["score"] for r in mine], scores[want])
-    assert {r["query_id"] for r in got} == set(range(0, 92, 10))
+    assert {r["query_id"] for r in got} == {*range(0, 92, 10), 100}
+    assert [(r["vec_id"], round(r["score"], 6)) for r in got if r["query_id"] == 100] == [(97, 1.0), (98, 0.707107), (99, 0.0)]
     assert nearest.nearest_vectors(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 

@@ -44,17 +44,15 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5) -> Data
     """(query_id, rank, vec_id, score): for each query the k rows of largest cosine, the query itself left out.
 
     ``is_query`` is a condition on ``vec_id``. Ties go to the smaller vec_id. Vectors that
-    are null, zero, or hold null or non-finite components take no part, nor do
-    those of another length than most. With fewer than k candidates, all are
-    returned.
+    are null, zero, or hold null or non-finite components take no part. A vector
+    is compared with those of its own length. With fewer than k candidates, all
+    are returned.
 
     Equal vectors are searched once, however many rows hold them: each distinct
     vector stands for its k + 1 smallest ids, which is as many as a result can
     name. A block of queries meets each block of candidates in a task of its own.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).where(_usable(F.col("vector")))
-    common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = rows.where(F.size("vector") == (common["size"] if common else 0))
     nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), "distinct_vectors")
     # Each task drops what is beyond the k + 1 smallest ids before rows of equal vectors meet.
     nth = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -68,7 +66,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 5) -> Data
     # Renamed, so that Spark tells the two sides of the table apart.
     others = nodes.select(F.col("node").alias("node"), F.col("vector").alias("vector"))
     right = others.withColumn("c", F.pmod(number, F.lit(blocks))).withColumn("q", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
-    pairs = left.groupBy("q", "c").cogroup(right.groupBy("q", "c"))
+    pairs = left.groupBy("q", "c", F.size("vector")).cogroup(right.groupBy("q", "c", F.size("vector")))
     found = pairs.applyInPandas(lambda a, b: _search(a, b, k + 1), "query long, node long, score double")
     best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
     found = stored(found.withColumn("_nth", best).where(F.col("_nth") <= k + 1).drop("_nth"), "near_vectors")
