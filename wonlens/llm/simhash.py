@@ -92,7 +92,8 @@ def near_links(nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints at most two bits apart. ``nodes``: distinct ``fingerprint`` with a ``node``."""
     cells = nodes.select("node", "fingerprint", F.inline(_cells()))
     shared = cells.groupBy("cell").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("cell")
-    values = cells.join(shared, "cell").select("node", F.explode(_values_in_cell()).alias("value"))
+    # Spark takes the cells to be as small as the fingerprints they come from, and would send all of them to every task.
+    values = cells.join(shared.hint("merge"), "cell").select("node", F.explode(_values_in_cell()).alias("value"))
     # At most 65 fingerprints meet in a value, so these groups are small.
     return values.groupBy("value").agg(F.min("node").alias("a"), F.collect_set("node").alias("all")).select("a", F.explode("all").alias("b")).where("a < b")
 
