@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import xxhash
+from pyspark.sql import functions as F
 
 from wonlens.llm import exact_copies, simhash
 from wonlens.llm.components import connected_components
@@ -113,3 +114,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_empty_tables_give_empty_results(none):
     assert exact_copies.exact_copies(none).count() == 0 and simhash.near_duplicates(none).count() == 0
+
+
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    nodes = spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    assert "Broadcast" not in simhash.near_links(nodes)._jdf.queryExecution().executedPlan().toString()
