@@ -124,3 +124,13 @@ def test_late_rows_of_open_months_all_count(spark, tmp_path):
     run()
     got = {(str(r["month"]), r["region"]): (r["count"], r["total"]) for r in jobs.read_late_totals(spark, out).collect()}
     assert got == {("2024-05-01", "서울"): (2, 11.0), ("2024-05-01", "미상"): (2, None), ("2024-06-01", "서울"): (3, 14.0)}
+
+
+def test_many_small_parts_make_one_batch(spark, tmp_path):
+    sales = spark.createDataFrame(spring_rows(), sale_schema())
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    sales.repartition(6).write.parquet(landing)
+    stream = table_stream(spark, landing, sale_schema(), bytes_per_batch=1 << 30)
+    jobs.group_totals_stream(stream, 0.0, 1e12, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
+    assert jobs.read_group_totals(spark, out).agg(F.sum("count")).first()[0] == sales.where("amount > 0").count()
