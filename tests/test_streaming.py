@@ -134,3 +134,11 @@ def test_many_small_parts_make_one_batch(spark, tmp_path):
     jobs.group_totals_stream(stream, 0.0, 1e12, out, str(tmp_path / "ckpt")).awaitTermination()
     assert [name for name in os.listdir(out) if name.startswith("batch_id=")] == ["batch_id=0"]
     assert jobs.read_group_totals(spark, out).agg(F.sum("count")).first()[0] == sales.where("amount > 0").count()
+
+
+def test_one_landed_part_is_parsed_by_several_tasks(spark, landed, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    landed.coalesce(1).write.parquet(landing)
+    jobs.ingest_csv_stream(landing_stream(spark, landing), out, str(tmp_path / "ckpt")).awaitTermination()
+    written = [name for name in os.listdir(f"{out}/sale_rows/batch_id=0") if name.startswith("part-")]
+    assert len(written) > 1
