@@ -142,3 +142,10 @@ def test_one_landed_part_is_parsed_by_several_tasks(spark, landed, tmp_path):
     jobs.ingest_csv_stream(landing_stream(spark, landing), out, str(tmp_path / "ckpt")).awaitTermination()
     written = [name for name in os.listdir(f"{out}/sale_rows/batch_id=0") if name.startswith("part-")]
     assert len(written) > 1
+
+
+def test_orders_are_dealt_out_before_they_are_sorted(spark):
+    messages = spark.createDataFrame([], jobs.ORDER_MESSAGE_SCHEMA)
+    plan = jobs._latest_versions(messages)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
