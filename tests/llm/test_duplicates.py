@@ -119,3 +119,8 @@ def test_empty_tables_give_empty_results(none):
 def test_cells_of_fingerprints_are_never_broadcast(spark):
     nodes = spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
     assert "Broadcast" not in simhash.near_links(nodes)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_of_groups_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a text of its own {i} {i * i}") for i in range(50)], "doc_id long, text string")
+    assert "Broadcast" not in simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()

@@ -122,8 +122,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     groups = stored(_groups(prints, F.col("doc_id")), "fingerprint_groups")
     # Stored, so that Spark can split the join where one group has very many fingerprints.
     names = stored(groups.groupBy("group").agg(F.min("first").alias("component_id")), "group_names")
-    named = groups.join(names, "group").select("fingerprint", "component_id")
-    joined = prints.join(named, "fingerprint", "left")
+    # Both tables grow with the documents, so neither is sent to every task.
+    named = groups.join(names.hint("merge"), "group").select("fingerprint", "component_id")
+    joined = prints.join(named.hint("merge"), "fingerprint", "left")
     return joined.select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
