@@ -120,3 +120,25 @@ def test_a_second_scoring_call_trains_nothing(spark, spring, tmp_path, monkeypat
     with pytest.raises(RuntimeError, match="trained again"):  # other rows need another model
         models.best_model(split.where("order_id > 1"), str(tmp_path))
     monkeypatch.setattr(models, "train_models", train)
+
+
+def test_trees_see_equal_rows_once_and_come_out_the_same(spark, spring):
+    split = models.split_rows(spring.where("amount IS NOT NULL"))
+    train = split.drop("split")
+    twice = train.unionByName(train.withColumn("amount", F.col("amount") + 1000))
+    prep = models.feature_prep().fit(train)
+    merged = models.merged_features(prep, twice)
+    assert merged.count() == models.merged_features(prep, train).count() <= train.count()
+    assert merged.agg(F.sum("rows")).first()[0] == twice.count()
+    trees = models.GBTRegressor(featuresCol="features", labelCol=models.LABEL, maxIter=5, maxBins=64, seed=1)
+    from_all = trees.fit(prep.transform(twice)).transform(prep.transform(train)).select("order_id", F.col("prediction").alias("all"))
+    from_merged = trees.setWeightCol("rows").fit(merged).transform(prep.transform(train)).select("order_id", "prediction")
+    assert from_all.join(from_merged, "order_id").where("abs(prediction - all) > 1e-6 * abs(all)").count() == 0
+
+
+def test_numbers_of_many_values_are_binned_evenly(spark):
+    rows = spark.range(10_000).select((F.col("id") * F.col("id")).alias("price"))
+    sizes = [r["count"] for r in models._binned(rows, "price").groupBy("price").count().collect()]
+    assert len(sizes) == models.BINS and sum(sizes) == 10_000 and max(sizes) < 2 * 10_000 / models.BINS
+    few = spark.range(1000).select((F.col("id") % 50).alias("price"))
+    assert models._binned(few, "price").exceptAll(few).count() == 0

@@ -9,15 +9,16 @@ never seen in training), so a saved model carries its preparation with it.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -30,6 +31,10 @@ SEED = 42
 MIN_ROWS = 100
 #: Training rows in a partition, about; some 30 MB, and as much again for their features.
 ROWS_PER_TASK = 200_000
+#: Bins of a numeric feature in the boosted trees.
+BINS = 64
+#: Merged rows in a partition, about. The trees pass over them once for each of their levels.
+MERGED_PER_TASK = 50_000
 
 
 def split_rows(cleaned: DataFrame, test_fraction: float = 0.2, seed: int = SEED, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -72,10 +77,52 @@ def linear_estimator() -> LinearRegression:
 def boosted_estimator(seed: int = SEED, trees: int = 40, depth: int = 6) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="prediction", maxIter=trees, maxDepth=depth, stepSize=0.3,
-        seed=seed, maxBins=64,
+        seed=seed, maxBins=BINS, weightCol="rows",
     )
 
 
+def _binned(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with each value of a numeric column replaced by the mean of its bin, if there are more than BINS values.
+
+    The bins hold about equally many rows. Their borders lie midway between two
+    means. The trees split there too, so values met later fall into the same bins.
+    """
+    counts = rows.groupBy(F.col(column).cast("double").alias("x")).count()
+    values, total = counts.agg(F.count("*"), F.sum("count")).first()
+    if values <= BINS:
+        return rows
+    before = F.sum("count").over(Window.orderBy("x")) - F.col("count")
+    bins = counts.withColumn("bin", F.floor(before * BINS / total)).groupBy("bin")
+    means = sorted(r["mean"] for r in bins.agg((F.sum(F.col("x") * F.col("count")) / F.sum("count")).alias("mean")).collect())
+    borders = [-math.inf, *((a + b) / 2 for a, b in zip(means, means[1:])), math.inf]
+    placed = Bucketizer(splits=borders, inputCol=column, outputCol="_bin").transform(rows.withColumn(column, F.col(column).cast("double")))
+    return placed.withColumn(column, F.get(F.lit(means), F.col("_bin").cast("int"))).drop("_bin")
+
+
+def merged_features(prep: PipelineModel, train: DataFrame) -> DataFrame:
+    """(features, amount, rows): one row for all training rows of equal features, with their mean amount and number.
+
+    Trees for squared errors come out the same from these weighted rows as from
+    all rows, since the spread within a group is the same on any split. The
+    groups are at most as many as the combinations of bins and labels.
+    """
+    imputer, *rest = prep.stages
+    filled = imputer.transform(train)
+    numeric = imputer.getOutputCols()
+    for column in numeric:
+        filled = _binned(filled, column)
+    keys = [*numeric, *CATEGORICAL_FEATURES]
+    merged = filled.groupBy(*keys).agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = -(-merged.count() // MERGED_PER_TASK) or 1
+        dealt = merged.repartition(parts, *keys).sortWithinPartitions(*keys)
+        features = PipelineModel(stages=rest).transform(dealt).select("features", LABEL, "rows").persist(StorageLevel.MEMORY_AND_DISK)
+        features.count()
+        return features
+    finally:
+        merged.unpersist()
+
+
 def evaluate(model: PipelineModel, test: DataFrame) -> tuple[float | None, float | None]:
     """R^2 against the mean test label, and mean absolute error, in one aggregate."""
     scored = model.transform(test)
@@ -120,15 +167,17 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
     train = train.repartition(parts, *SALE_COLUMN_NAMES).sortWithinPartitions(*SALE_COLUMN_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prep = feature_prep().fit(train)
-        features = prep.transform(train).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
         out = TrainedModels(train_rows=sizes.get("train", 0), test_rows=sizes.get("test", 0))
-        estimators = {"linear": linear_estimator, "boosted": lambda: boosted_estimator(seed)}
         for name in which:
-            fitted = estimators[name]().fit(features)
+            if name == "linear":
+                fitted = linear_estimator().fit(prep.transform(train).select("features", LABEL))
+            else:
+                features = merged_features(prep, train)
+                fitted = boosted_estimator(seed).fit(features)
+                features.unpersist()
             model = PipelineModel(stages=[prep, fitted])
             out.models[name] = model
             out.metrics[name] = evaluate(model, test)
-        features.unpersist()
         return out
     finally:
         train.unpersist()
