@@ -142,3 +142,17 @@ def test_numbers_of_many_values_are_binned_evenly(spark):
     assert len(sizes) == models.BINS and sum(sizes) == 10_000 and max(sizes) < 2 * 10_000 / models.BINS
     few = spark.range(1000).select((F.col("id") % 50).alias("price"))
     assert models._binned(few, "price").exceptAll(few).count() == 0
+
+
+def test_only_what_the_models_learn_from_is_dealt_out(spring, monkeypatch):
+    class Preparation:
+        def fit(self, train):
+            raise LookupError(" ".join(train.columns))
+
+    monkeypatch.setattr(models, "feature_prep", Preparation)
+    with pytest.raises(LookupError, match="^quantity unit_price customer_age region category payment_method customer_gender amount$"):
+        models.train_models(models.split_rows(spring.where("amount IS NOT NULL")))
+
+
+def test_merged_rows_fill_their_tasks():
+    assert [models.merged_parts(rows) for rows in (0, 25_001, 1_400_000, 10_000_000, 20_000_000)] == [1, 2, 48, 48, 80]

@@ -29,12 +29,16 @@ CATEGORICAL_FEATURES = ["region", "category", "payment_method", "customer_gender
 LABEL = "amount"
 SEED = 42
 MIN_ROWS = 100
-#: Training rows in a partition, about; some 30 MB, and as much again for their features.
+#: The columns that the models learn from. Rows equal in them are one to the models, whatever else they hold.
+MODEL_COLUMNS = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL]
+#: Training rows in a partition, about; some 10 MB, and more for their features.
 ROWS_PER_TASK = 200_000
 #: Bins of a numeric feature in the boosted trees.
 BINS = 64
-#: Merged rows in a partition, about. The trees pass over them once for each of their levels.
-MERGED_PER_TASK = 50_000
+#: Merged rows in a partition: as few as the first number while there are up to MERGED_PARTS of them, then as many as the
+#: second. The trees pass over them once for each of their levels, so starting tasks must not take longer than their work.
+MERGED_PER_TASK = (25_000, 250_000)
+MERGED_PARTS = 48
 
 
 def split_rows(cleaned: DataFrame, test_fraction: float = 0.2, seed: int = SEED, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -99,6 +103,12 @@ def _binned(rows: DataFrame, column: str) -> DataFrame:
     return placed.withColumn(column, F.get(F.lit(means), F.col("_bin").cast("int"))).drop("_bin")
 
 
+def merged_parts(rows: int) -> int:
+    """Partitions for so many merged rows, the same on every cluster, so that a refit adds up in the same order."""
+    least, most = MERGED_PER_TASK
+    return max(1, min(MERGED_PARTS, -(-rows // least)), -(-rows // most))
+
+
 def merged_features(prep: PipelineModel, train: DataFrame) -> DataFrame:
     """(features, amount, rows): one row for all training rows of equal features, with their mean amount and number.
 
@@ -114,8 +124,7 @@ def merged_features(prep: PipelineModel, train: DataFrame) -> DataFrame:
     keys = [*numeric, *CATEGORICAL_FEATURES]
     merged = filled.groupBy(*keys).agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parts = -(-merged.count() // MERGED_PER_TASK) or 1
-        dealt = merged.repartition(parts, *keys).sortWithinPartitions(*keys)
+        dealt = merged.repartition(merged_parts(merged.count()), *keys).sortWithinPartitions(*keys)
         features = PipelineModel(stages=rest).transform(dealt).select("features", LABEL, "rows").persist(StorageLevel.MEMORY_AND_DISK)
         features.count()
         return features
@@ -160,11 +169,11 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
     The rows are dealt out by their values and sorted, so that a refit sees them
     in the same order however the input was split.
     """
-    train = split.where(F.col("split") == "train").select(*SALE_COLUMN_NAMES)
+    train = split.where(F.col("split") == "train").select(*MODEL_COLUMNS)
     test = split.where(F.col("split") == "test").select(*SALE_COLUMN_NAMES)
     sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     parts = -(-sizes.get("train", 0) // ROWS_PER_TASK) or 1
-    train = train.repartition(parts, *SALE_COLUMN_NAMES).sortWithinPartitions(*SALE_COLUMN_NAMES).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.repartition(parts, *MODEL_COLUMNS).sortWithinPartitions(*MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         prep = feature_prep().fit(train)
         out = TrainedModels(train_rows=sizes.get("train", 0), test_rows=sizes.get("test", 0))
