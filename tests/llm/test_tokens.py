@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from wonlens.llm import packing, token_files
 from wonlens.llm.batches import text_slices
 from wonlens.llm.queries import tokenizer_file
-from wonlens.llm.tokens import TextEncoder, little_endian, text_encoder
+from wonlens.llm.tokens import REMEMBERED_WORDS, TextEncoder, little_endian, text_encoder
 from wonlens.session import new_output_dir
 
 
@@ -105,6 +105,14 @@ def test_texts_without_spaces_are_not_remembered(tokenizer):
     assert kept < 1e6 and first == encoder("서울".encode() * 1000)
 
 
+def test_words_met_early_stay_when_the_memory_is_full(tokenizer):
+    words = TextEncoder(tokenizer).words
+    ids = words[b"often"]
+    words.update((b"%d" % n, b"") for n in range(REMEMBERED_WORDS))  # made-up words that fill the memory
+    assert words[b"seldom"] and len(words) == REMEMBERED_WORDS // 2 + 1
+    assert dict.get(words, b"often") == ids
+
+
 def test_slices_are_bounded_by_bytes():
     texts = ["a" * n for n in (10, 5000, 10, 10, 900, 900)] + [None, ""]
     batch = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])

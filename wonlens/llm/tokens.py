@@ -8,8 +8,8 @@ from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
-# Words remembered by one Python worker, and bytes of the longest; about 60 MB together. Forgetting them only costs time.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 48
+# Words remembered by one Python worker, and bytes of the longest; about 100 MB together. Forgetting them only costs time.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 600_000, 48
 
 
 def _byte_letters() -> dict[int, int]:
@@ -70,7 +70,9 @@ class WordEncoder(dict):
             ids = little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids if known is None else known)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+                # The words met last go. Frequent ones are met early, so they stay.
+                while len(self) > REMEMBERED_WORDS // 2:
+                    self.popitem()
             self[word] = ids
         return ids
 
