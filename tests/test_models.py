@@ -156,3 +156,13 @@ def test_only_what_the_models_learn_from_is_dealt_out(spring, monkeypatch):
 
 def test_merged_rows_fill_their_tasks():
     assert [models.merged_parts(rows) for rows in (0, 25_001, 1_400_000, 10_000_000, 20_000_000)] == [1, 2, 48, 48, 80]
+
+
+def test_trees_read_one_value_a_column_and_any_number_of_labels(spring):
+    # Made-up regions, more than the trees have bins.
+    train = spring.where("amount IS NOT NULL").withColumn("region", F.concat(F.lit("지역"), F.col("order_id") % 90))
+    prep = models.feature_prep().fit(train)
+    trees = models.fit_trees(prep, train)
+    assert trees.numFeatures == len(models.NUMERIC_FEATURES + models.CATEGORICAL_FEATURES)
+    unseen = train.limit(5).withColumn("region", F.lit("새 지역"))
+    assert trees.transform(prep.transform(unseen)).where("prediction IS NOT NULL AND NOT isnan(prediction)").count() == 5

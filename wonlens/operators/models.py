@@ -4,6 +4,7 @@ Both models are Spark ML pipelines whose first stage is one fitted feature
 preparation (median imputation and standard scaling of the numeric columns,
 index and one-hot encoding of the label columns with a bucket for labels
 never seen in training), so a saved model carries its preparation with it.
+The linear model reads the labels one-hot, the trees as categories.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -27,6 +28,8 @@ from wonlens.schema import SALE_COLUMN_NAMES
 NUMERIC_FEATURES = ["quantity", "unit_price", "customer_age"]
 CATEGORICAL_FEATURES = ["region", "category", "payment_method", "customer_gender"]
 LABEL = "amount"
+#: The prepared features as the trees read them: one value a column, labels as categories.
+TREE_FEATURES = "tree_features"
 SEED = 42
 MIN_ROWS = 100
 #: The columns that the models learn from. Rows equal in them are one to the models, whatever else they hold.
@@ -58,7 +61,7 @@ def split_rows(cleaned: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
 
 
 def feature_prep(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> Pipeline:
-    """Unfitted preparation producing a ``features`` vector."""
+    """Unfitted preparation producing a ``features`` vector, and the same features with one slot a label column for trees."""
     numeric, categorical = list(numeric), list(categorical)
     imputed = [f"_imp_{c}" for c in numeric]
     indexed = [f"_idx_{c}" for c in categorical]
@@ -70,6 +73,7 @@ def feature_prep(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequenc
         StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep", dropLast=True),
         VectorAssembler(inputCols=["_num_scaled"] + onehot, outputCol="features"),
+        VectorAssembler(inputCols=["_num_scaled"] + indexed, outputCol=TREE_FEATURES),
     ]
     return Pipeline(stages=stages)
 
@@ -80,7 +84,7 @@ def linear_estimator() -> LinearRegression:
 
 def boosted_estimator(seed: int = SEED, trees: int = 40, depth: int = 6) -> GBTRegressor:
     return GBTRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="prediction", maxIter=trees, maxDepth=depth, stepSize=0.3,
+        featuresCol=TREE_FEATURES, labelCol=LABEL, predictionCol="prediction", maxIter=trees, maxDepth=depth, stepSize=0.3,
         seed=seed, maxBins=BINS, weightCol="rows",
     )
 
@@ -109,8 +113,8 @@ def merged_parts(rows: int) -> int:
     return max(1, min(MERGED_PARTS, -(-rows // least)), -(-rows // most))
 
 
-def merged_features(prep: PipelineModel, train: DataFrame) -> DataFrame:
-    """(features, amount, rows): one row for all training rows of equal features, with their mean amount and number.
+def merged_features(prep: PipelineModel, train: DataFrame, vector: str = "features") -> DataFrame:
+    """(``vector``, amount, rows): one row for all training rows of equal features, with their mean amount and number.
 
     Trees for squared errors come out the same from these weighted rows as from
     all rows, since the spread within a group is the same on any split. The
@@ -125,25 +129,34 @@ def merged_features(prep: PipelineModel, train: DataFrame) -> DataFrame:
     merged = filled.groupBy(*keys).agg(F.avg(LABEL).alias(LABEL), F.count("*").cast("double").alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dealt = merged.repartition(merged_parts(merged.count()), *keys).sortWithinPartitions(*keys)
-        features = PipelineModel(stages=rest).transform(dealt).select("features", LABEL, "rows").persist(StorageLevel.MEMORY_AND_DISK)
+        features = PipelineModel(stages=rest).transform(dealt).select(vector, LABEL, "rows").persist(StorageLevel.MEMORY_AND_DISK)
         features.count()
         return features
     finally:
         merged.unpersist()
 
 
-def evaluate(model: PipelineModel, test: DataFrame) -> tuple[float | None, float | None]:
-    """R^2 against the mean test label, and mean absolute error, in one aggregate."""
-    scored = model.transform(test)
-    y, yhat = F.col(LABEL), F.col("prediction")
-    m = scored.agg(
-        F.sum((y - yhat) * (y - yhat)).alias("sse"),
-        F.var_pop(y).alias("vp"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(y - yhat)).alias("mae"),
-    ).first()
-    r2 = None if not m["vp"] else 1.0 - m["sse"] / (m["n"] * m["vp"])
-    return r2, m["mae"]
+def fit_trees(prep: PipelineModel, train: DataFrame, seed: int = SEED) -> GBTRegressionModel:
+    """The boosted trees for ``train``. A category needs a bin of its own, so many labels raise the number of bins."""
+    trees = boosted_estimator(seed)
+    labels = max(len(found) for found in prep.stages[3].labelsArray)
+    merged = merged_features(prep, train, trees.getFeaturesCol())
+    try:
+        return trees.setMaxBins(max(trees.getMaxBins(), labels + 1)).fit(merged)
+    finally:
+        merged.unpersist()
+
+
+def evaluate(prep: PipelineModel, fitted: dict[str, Model], test: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """R^2 against the mean test label, and mean absolute error, of each model. One aggregate prepares each row once for all."""
+    scored, y = prep.transform(test), F.col(LABEL)
+    measures = [F.var_pop(y).alias("vp"), F.count(F.lit(1)).alias("n")]
+    for name, model in fitted.items():
+        scored = model.transform(scored).withColumnRenamed("prediction", f"_by_{name}")
+        error = y - F.col(f"_by_{name}")
+        measures += [F.sum(error * error).alias(f"sse_{name}"), F.avg(F.abs(error)).alias(f"mae_{name}")]
+    m = scored.agg(*measures).first()
+    return {name: (None if not m["vp"] else 1.0 - m[f"sse_{name}"] / (m["n"] * m["vp"]), m[f"mae_{name}"]) for name in fitted}
 
 
 @dataclass
@@ -177,16 +190,14 @@ def train_models(split: DataFrame, which: Sequence[str] = ("linear", "boosted"),
     try:
         prep = feature_prep().fit(train)
         out = TrainedModels(train_rows=sizes.get("train", 0), test_rows=sizes.get("test", 0))
+        fitted = {}
         for name in which:
             if name == "linear":
-                fitted = linear_estimator().fit(prep.transform(train).select("features", LABEL))
+                fitted[name] = linear_estimator().fit(prep.transform(train).select("features", LABEL))
             else:
-                features = merged_features(prep, train)
-                fitted = boosted_estimator(seed).fit(features)
-                features.unpersist()
-            model = PipelineModel(stages=[prep, fitted])
-            out.models[name] = model
-            out.metrics[name] = evaluate(model, test)
+                fitted[name] = fit_trees(prep, train, seed)
+            out.models[name] = PipelineModel(stages=[prep, fitted[name]])
+        out.metrics = evaluate(prep, fitted, test)
         return out
     finally:
         train.unpersist()
@@ -278,7 +289,7 @@ def save_and_reload(model: PipelineModel, path: str, rows: DataFrame) -> DataFra
 
 def describe_prep(prep: PipelineModel, spark) -> DataFrame:
     """What a fitted preparation learned: per input column its kind, fill value, scaling and levels."""
-    imputer, _, scaler, indexer, encoder, _ = prep.stages
+    imputer, _, scaler, indexer, encoder, *_ = prep.stages
     medians = imputer.surrogateDF.first()
     rows = []
     for i, c in enumerate(NUMERIC_FEATURES):
