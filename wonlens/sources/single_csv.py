@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,6 @@ from wonlens.sources.csv_files import is_number, split_fields, typed
 
 #: What a text is to its record: the continuation of one that began in an earlier split, all of it, or a beginning that later splits continue.
 CONTINUED, WHOLE, BEGUN = 0, 1, 2
-#: Bytes of records handed on together.
-RECORD_BYTES = 4 << 20
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:
@@ -56,38 +56,42 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path}: malformed: the file ends inside a quoted field")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, size, held = [], 0, []
-        split, number, quoted, continued = None, 0, False, False
-
-        def close(role: int) -> None:
-            nonlocal held, number, size
-            text = b"\n".join(held)
-            out.append((split, number, CONTINUED if continued else role, text))
-            held, number, size = [], number + 1, size + len(text)
-
-        def ready() -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], ["split", "number", "role", "value"])
+        split, number, quoted, continued, held = None, 0, False, False, []
+
+        def ready(texts: pa.Array, role: int) -> pa.RecordBatch:
+            nonlocal number, continued
+            n = len(texts)
+            roles = np.full(n, role, "int32")
+            if continued:
+                roles[0] = CONTINUED
+            columns = [pa.array(np.full(n, split, "int64")), pa.array(np.arange(number, number + n)), pa.array(roles), texts]
+            number, continued = number + n, False
+            return pa.record_batch(columns, ["split", "number", "role", "value"])
 
         for batch in batches:
-            for line, start in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if start != split:
+            starts = batch.column(1).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(starts)) + 1).tolist(), len(starts)]
+            for begin, end in zip(edges, edges[1:]):
+                if begin == end:
+                    continue
+                if starts[begin] != split:
                     if held:
-                        close(BEGUN)
-                    split, number, quoted = start, 0, inside[start]
-                    continued = quoted
-                held.append(line)
-                quoted ^= line.count(b'"') % 2 == 1
-                if not quoted:
-                    close(WHOLE)
-                    continued = False
-                if size > RECORD_BYTES:
-                    yield ready()
-                    out, size = [], 0
+                        yield ready(pa.array([b"\n".join(held)], pa.binary()), BEGUN)
+                    split, number, held = int(starts[begin]), 0, []
+                    continued = quoted = inside[split]
+                texts = batch.column(0).slice(begin, end - begin).cast(pa.binary())
+                # A record ends with the line after which the number of quotes is even.
+                odd = (np.cumsum(pc.count_substring(texts, '"').to_numpy()) + quoted) % 2
+                ends = np.flatnonzero(odd == 0) + 1
+                if len(ends):
+                    first = b"\n".join([*held, *texts.slice(0, ends[0]).to_pylist()])
+                    rest = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), texts.slice(ends[0], ends[-1] - ends[0]))
+                    yield ready(pa.concat_arrays([pa.array([first], pa.binary()), pc.binary_join(rest, b"\n")]), WHOLE)
+                    held = []
+                held += texts.slice(ends[-1] if len(ends) else 0).to_pylist()
+                quoted = bool(odd[-1])
         if held:
-            close(BEGUN)
-        if out:
-            yield ready()
+            yield ready(pa.array([b"\n".join(held)], pa.binary()), BEGUN)
 
     joined = lines.mapInArrow(join, "split long, number long, role int, value binary")
     folder = new_output_dir(spark, "csv_records")
@@ -115,7 +119,10 @@ def load_single_csv(spark: SparkSession, path: str, line_ends: bool = False) ->
     # UTF-8 is checked on the bytes as read, since string functions put other characters in place of invalid ones.
     lines = text.withColumns({"valid": F.is_valid_utf8("value"), "line": F.regexp_replace("value", "\r\\z", "")}).where("line != ''")
     # Spark lists the splits of a file in order, so the first line is the file's; written records may come in another order.
-    first = lines.orderBy("split", "number") if line_ends else lines
+    first = lines
+    if line_ends:
+        place = text.where(~F.col("value").isin("", "\r")).agg(F.min(F.struct("split", "number")).alias("place")).first()["place"]
+        first = lines.where((F.col("split") == place["split"]) & (F.col("number") == place["number"])) if place else lines
     return _checked_rows(lines, first.select("line", split_fields(F.regexp_replace("line", "^\\ufeff", "")).alias("names")).first(), path)
 
 
