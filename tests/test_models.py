@@ -158,11 +158,21 @@ def test_merged_rows_fill_their_tasks():
     assert [models.merged_parts(rows) for rows in (0, 25_001, 1_400_000, 10_000_000, 20_000_000)] == [1, 2, 48, 48, 80]
 
 
-def test_trees_read_one_value_a_column_and_any_number_of_labels(spring):
-    # Made-up regions, more than the trees have bins.
-    train = spring.where("amount IS NOT NULL").withColumn("region", F.concat(F.lit("지역"), F.col("order_id") % 90))
-    prep = models.feature_prep().fit(train)
-    trees = models.fit_trees(prep, train)
-    assert trees.numFeatures == len(models.NUMERIC_FEATURES + models.CATEGORICAL_FEATURES)
-    unseen = train.limit(5).withColumn("region", F.lit("새 지역"))
-    assert trees.transform(prep.transform(unseen)).where("prediction IS NOT NULL AND NOT isnan(prediction)").count() == 5
+def test_models_trained_together_are_scored_in_one_pass(spring):
+    rows = spring.where("amount IS NOT NULL")
+    prep = models.feature_prep().fit(rows)
+    features = prep.transform(rows).select("features", models.LABEL)
+    trees = models.GBTRegressor(featuresCol="features", labelCol=models.LABEL, maxIter=1, seed=1)
+    fitted = {"linear": models.linear_estimator().fit(features), "boosted": trees.fit(features)}
+    passes = []
+
+    class Counted:
+        def transform(self, test):
+            passes.append(test)
+            return prep.transform(test)
+
+    found = models.evaluate(Counted(), fitted, rows)
+    assert len(passes) == 1 and list(found) == ["linear", "boosted"]
+    for name, model in fitted.items():
+        error = F.abs(F.col("amount") - F.col("prediction"))
+        assert found[name][1] == pytest.approx(model.transform(features).agg(F.avg(error)).first()[0])
